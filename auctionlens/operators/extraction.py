@@ -105,56 +105,69 @@ def site_a_label_entries(doc: Column) -> Column:
 
 def extract_bat(pages: DataFrame) -> DataFrame:
     """Current-layout site A pages to records; failed or unfinished pages
-    become error rows carrying only the URL and a short reason."""
-    doc = without_noise(F.col("html"))
-    line_found = F.coalesce(doc.rlike(_SALE_LINE), F.lit(False))
-    err = F.when(F.col("error").isNotNull(), fetch_error_text(F.col("error"))).when(
-        ~line_found, F.lit("timeout")
-    )
-    ok = err.isNull()
+    become error rows carrying only the URL and a short reason.
 
-    line_head = text_of(F.concat(F.regexp_extract(doc, _SALE_LINE, 1), F.regexp_extract(doc, _SALE_LINE, 2)))
+    Work is staged: the cleaned page, then the page regions, then the
+    fields, so each costly regular expression runs once per page.
+    """
+    staged = pages.filter(F.col("source") == "bat").select(
+        "seq", F.col("url").alias("auction_url"), "error", without_noise(F.col("html")).alias("doc")
+    )
+    doc = F.col("doc")
+    line_head = F.concat(F.regexp_extract(doc, _SALE_LINE, 1), F.regexp_extract(doc, _SALE_LINE, 2))
     stats = F.regexp_extract(
         doc, r"(?s)" + open_tag("div", elem_id="listing-actions-stats") + r"(.*?</div>\s*)</div>", 1
     )
-    stat_spans = F.regexp_extract_all(stats, F.lit(r"(?s)<span\b[^>]*>(.*?)</span>"), F.lit(1))
     bid_table = F.regexp_extract(doc, r"(?s)" + open_tag("table", elem_id="listing-bid") + r"(.*?)</table>", 1)
-    row2 = F.get(F.regexp_extract_all(bid_table, F.lit(r"(?s)<tr\b[^>]*>(.*?)</tr>"), F.lit(1)), 1)
-    end_span_rx = r"(?s)<span\b([^>]*)>(.*?)</span>"
-    seller = field_text(doc, "div", ("item", "additional"))
-    sale_date = field_text(doc, "span", ("date",))
-    entries = site_a_label_entries(doc)
-    labels = F.map_from_entries(entries)
-
-    fields = {
-        "sale_type": F.when(
-            F.lower(line_head).startswith("sold for"), F.lit("sold")
-        ).otherwise(F.lit("high bid")),
-        "sale_date": _blank_null(utrim(F.replace(sale_date, F.lit("on "), F.lit("")))),
-        "sale_amount": text_of(F.regexp_extract(doc, _SALE_LINE, 2)),
-        "comments": text_of(
+    staged = staged.select(
+        "seq", "auction_url", "error",
+        F.coalesce(doc.rlike(_SALE_LINE), F.lit(False)).alias("line_found"),
+        text_of(line_head).alias("line_head"),
+        text_of(F.regexp_extract(doc, _SALE_LINE, 2)).alias("sale_amount"),
+        F.regexp_extract_all(stats, F.lit(r"(?s)<span\b[^>]*>(.*?)</span>"), F.lit(1)).alias("stat_spans"),
+        F.get(F.regexp_extract_all(bid_table, F.lit(r"(?s)<tr\b[^>]*>(.*?)</tr>"), F.lit(1)), 1).alias("row2"),
+        field_text(doc, "div", ("item", "additional")).alias("seller"),
+        field_text(doc, "span", ("date",)).alias("date_text"),
+        text_of(
             first_group(
                 doc,
                 r"(?s)<a\b[^>]*>\s*<span\b[^>]*>\s*" + open_tag("span", ("info-value",)) + r"(.*?)</span>",
             )
-        ),
-        "bids": field_text(doc, "td", ("number-bids-value",)),
-        "views": text_of(F.get(stat_spans, 0)),
-        "watchers": text_of(F.get(stat_spans, 1)),
-        "end_date": text_of(first_group(row2, end_span_rx, 2)),
-        "end_timestamp": first_group(first_group(row2, end_span_rx, 1), r'data-ends="([^"]*)"'),
-        "title": field_text(doc, "h1", ("listing-title",)),
-        "seller_type": _blank_null(utrim(F.regexp_replace(seller, r"^[^:]*:", ""))),
+        ).alias("comments"),
+        field_text(doc, "td", ("number-bids-value",)).alias("bids"),
+        field_text(doc, "h1", ("listing-title",)).alias("title"),
+        site_a_label_entries(doc).alias("attribute_entries"),
+    )
+    err = F.when(F.col("error").isNotNull(), fetch_error_text(F.col("error"))).when(
+        ~F.col("line_found"), F.lit("timeout")
+    )
+    staged = staged.withColumns({"_err": err, "_labels": F.map_from_entries("attribute_entries")})
+    labels = F.col("_labels")
+    end_span_rx = r"(?s)<span\b([^>]*)>(.*?)</span>"
+    fields = {
+        "sale_type": F.when(
+            F.lower(F.col("line_head")).startswith("sold for"), F.lit("sold")
+        ).otherwise(F.lit("high bid")),
+        "sale_date": _blank_null(utrim(F.replace(F.col("date_text"), F.lit("on "), F.lit("")))),
+        "sale_amount": F.col("sale_amount"),
+        "comments": F.col("comments"),
+        "bids": F.col("bids"),
+        "views": text_of(F.get(F.col("stat_spans"), 0)),
+        "watchers": text_of(F.get(F.col("stat_spans"), 1)),
+        "end_date": text_of(first_group(F.col("row2"), end_span_rx, 2)),
+        "end_timestamp": first_group(first_group(F.col("row2"), end_span_rx, 1), r'data-ends="([^"]*)"'),
+        "title": F.col("title"),
+        "model": F.coalesce(labels["model"], F.col("title")),
         "make": labels["make"],
+        "seller_type": _blank_null(utrim(F.regexp_replace(F.col("seller"), r"^[^:]*:", ""))),
         "category": labels["category"],
         "attributes": F.map_filter(labels, lambda k, v: ~k.isin(SITE_A_LABEL_COLUMNS)),
-        "attribute_entries": entries,
+        "attribute_entries": F.col("attribute_entries"),
     }
-    fields["model"] = F.coalesce(labels["model"], fields["title"])
-    cols = [F.col("seq"), F.col("url").alias("auction_url")]
-    cols += [F.when(ok, c).alias(n) for n, c in fields.items()]
-    cols.append(err.alias("error"))
-    return pages.filter(F.col("source") == "bat").select(*cols)
+    ok = F.col("_err").isNull()
+    return staged.select(
+        "seq", "auction_url", *[F.when(ok, c).alias(n) for n, c in fields.items()], F.col("_err").alias("error")
+    )
 
 
 BAT_RECORD_COLUMNS = [
