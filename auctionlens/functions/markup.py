@@ -52,46 +52,60 @@ def text_of(fragment) -> Column:
     return F.when(F.length(t) > 0, t)
 
 
-def _has_class(name: str) -> str:
-    return rf'(?=[^>]*\bclass="(?:[^"]*\s)?{name}(?:\s[^"]*)?")'
+def _attr(classes: tuple[str, ...], elem_id: str | None) -> str:
+    """The identifying attribute as the layouts write it: the exact class
+    list, or the id."""
+    if elem_id:
+        return f'id="{elem_id}"'
+    if classes:
+        return f'class="{" ".join(classes)}"'
+    return ""
 
 
-def open_tag(tag: str = r"\w+", classes: tuple[str, ...] = (), elem_id: str | None = None) -> str:
-    """Regex for an opening tag with all `classes` (any order) and `elem_id`."""
-    rx = rf"<(?:{tag})\b" + "".join(_has_class(c) for c in classes)
-    if elem_id:
-        rx += rf'(?=[^>]*\bid="{elem_id}")'
-    return rx + r"[^>]*>"
+def open_tag(tag: str | None = None, classes: tuple[str, ...] = (), elem_id: str | None = None) -> str:
+    """Regex for an opening tag carrying the given class list or id.
+
+    Patterns start with a literal ('<span' or 'class="...'), which the
+    regex engine finds with a fast substring search instead of trying every
+    position of the page.
+    """
+    attr = _attr(classes, elem_id)
+    if tag is None:
+        return attr + r"[^>]*>"
+    return rf"<{tag}\b[^>]*?{attr}[^>]*>"
 
 
-def element_pattern(tag: str = r"\w+", classes: tuple[str, ...] = (), elem_id: str | None = None) -> str:
-    """Regex capturing the inner HTML of the first such element.
+def element_pattern(tag: str | None = None, classes: tuple[str, ...] = (), elem_id: str | None = None) -> str:
+    """Regex whose group 1 is the inner HTML of such an element.
 
-    The element ends at the first closing tag of its own name, which holds
-    for these layouts, where an element never nests one of the same name.
+    With a tag, the element ends at the first closing tag of that name (the
+    layouts never nest an element in one of the same name); without one, at
+    the first closing tag of any name.
     """
-    return rf"(?s)<({tag})\b" + "".join(_has_class(c) for c in classes) + (
-        rf'(?=[^>]*\bid="{elem_id}")' if elem_id else ""
-    ) + r"[^>]*>(.*?)</\1>"
+    close = f"</{tag}>" if tag else "</"
+    return r"(?s)" + open_tag(tag, classes, elem_id) + r"(.*?)" + close
 
 
-def inner(html, tag: str = r"\w+", classes: tuple[str, ...] = (), elem_id: str | None = None) -> Column:
+def inner(html, tag: str | None = None, classes: tuple[str, ...] = (), elem_id: str | None = None) -> Column:
     """Inner HTML of the first matching element, or null if there is none."""
     rx = element_pattern(tag, classes, elem_id)
-    found = col_of(html).rlike(rx)
-    return F.when(found, F.regexp_extract(col_of(html), rx, 2))
+    return first_group(html, rx)
 
 
-def inner_all(html, tag: str = r"\w+", classes: tuple[str, ...] = ()) -> Column:
+def inner_all(html, tag: str | None = None, classes: tuple[str, ...] = ()) -> Column:
     """Inner HTML of every matching element, in document order."""
-    return F.regexp_extract_all(col_of(html), F.lit(element_pattern(tag, classes)), F.lit(2))
+    return F.regexp_extract_all(col_of(html), F.lit(element_pattern(tag, classes)), F.lit(1))
 
 
-def field_text(html, tag: str = r"\w+", classes: tuple[str, ...] = (), elem_id: str | None = None) -> Column:
+def field_text(html, tag: str | None = None, classes: tuple[str, ...] = (), elem_id: str | None = None) -> Column:
     return text_of(inner(html, tag, classes, elem_id))
 
 
 def first_group(c, pattern: str, group: int = 1) -> Column:
-    """First match's group, or null when the pattern does not match."""
-    c = col_of(c)
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
+    """First match's group, or null when the pattern does not match.
+
+    The page is scanned once (regexp_substr); the group is then read from
+    the short matched text.
+    """
+    hit = F.regexp_substr(col_of(c), F.lit(pattern))
+    return F.regexp_extract(hit, pattern, group)

@@ -88,11 +88,11 @@ def site_a_label_entries(doc: Column) -> Column:
     wrap = F.regexp_extract(
         doc, r"(?s)" + open_tag("div", ("group-item-wrap",)) + r"((?:\s*<div\b[^>]*>.*?</div>)*)", 1
     )
-    items = F.regexp_extract_all(wrap, F.lit(element_pattern("div", ("group-item",))), F.lit(2))
+    items = F.regexp_extract_all(wrap, F.lit(element_pattern("div", ("group-item",))), F.lit(1))
     label_rx = element_pattern("strong", ("group-title-label",))
 
     def entry(item):
-        label_text = text_of(F.regexp_extract(item, label_rx, 2))
+        label_text = text_of(F.regexp_extract(item, label_rx, 1))
         item_text = decode_entities(strip_tags(item))
         value = utrim(F.when(label_text.isNull(), item_text).otherwise(F.replace(item_text, label_text, F.lit(""))))
         return F.struct(F.lower(label_text).alias("label"), value.alias("value"))
@@ -134,7 +134,7 @@ def extract_bat(pages: DataFrame) -> DataFrame:
                 r"(?s)<a\b[^>]*>\s*<span\b[^>]*>\s*" + open_tag("span", ("info-value",)) + r"(.*?)</span>",
             )
         ).alias("comments"),
-        field_text(doc, "td", ("number-bids-value",)).alias("bids"),
+        field_text(doc, "td", ("listing-stats-value", "number-bids-value")).alias("bids"),
         field_text(doc, "h1", ("listing-title",)).alias("title"),
         site_a_label_entries(doc).alias("attribute_entries"),
     )
@@ -219,7 +219,7 @@ def _first_markup(html: Column, patterns: list[str]) -> Column:
 
 
 def _price_legacy(doc: Column) -> Column:
-    nested = field_text(inner(doc, classes=("current-bid",)), classes=("bid-value",))
+    nested = field_text(inner(doc, "div", ("current-bid",)), classes=("bid-value",))
     candidates = [nested] + [field_text(doc, classes=(c,)) for c in LEGACY_PRICE_CLASSES]
     return F.coalesce(*[F.when(c.contains("$"), c) for c in candidates])
 
@@ -235,19 +235,28 @@ def _seller_legacy(html: Column) -> Column:
     return F.when(h.contains("dealer"), "Dealer").when(h.contains("private"), "Private")
 
 
-def extract_bat_legacy(pages: DataFrame, origins: DataFrame) -> DataFrame:
+def extract_bat_legacy(pages: DataFrame, origins: DataFrame, keep_failed: bool = False) -> DataFrame:
     """Older-layout site A pages to 19-column records with make, era and
-    origin derived from the title."""
+    origin derived from the title.
+
+    Failed fetches are left out unless `keep_failed`, which keeps them (with
+    their `error`) for outcome accounting.
+    """
     raw = F.col("html")
-    doc = without_noise(raw)
+    doc = F.col("doc")
     model = field_text(doc, "h1")
     year_word = F.regexp_extract(model, YEAR_WORD, 1)
     year = _blank_null(year_word)
     stats = field_text(doc, classes=("stats-list",))
     ended = field_text(doc, classes=("time-ended",))
     views = F.coalesce(_count_in(stats, "view"), _first_markup(raw, LEGACY_VIEW_MARKUP))
-    records = pages.filter((F.col("source") == "bat_legacy") & F.col("error").isNull()).select(
+    wanted = F.col("source") == "bat_legacy"
+    if not keep_failed:
+        wanted = wanted & F.col("error").isNull()
+    records = pages.filter(wanted).withColumn("doc", without_noise(raw)).select(
         "seq",
+        "error",
+        "fetched_at",
         F.col("url").alias("auction_url"),
         model.alias("model"),
         year.alias("year"),
@@ -276,7 +285,7 @@ def extract_bat_legacy(pages: DataFrame, origins: DataFrame) -> DataFrame:
     return (
         records.withColumn("_make_key", F.lower(F.col("make")))
         .join(dim, "_make_key", "left")
-        .select(*LEGACY_COLUMNS)
+        .select(*LEGACY_COLUMNS, *(["error", "fetched_at"] if keep_failed else []))
     )
 
 
@@ -341,9 +350,10 @@ def _digit_run_or_zero(text: Column) -> Column:
     return F.coalesce(_blank_null(F.regexp_extract(text, r"(\d+)", 1)), F.lit("0"))
 
 
-def extract_cnb(pages: DataFrame) -> DataFrame:
-    """Site B pages to 22-column records."""
-    doc = without_noise(F.col("html"))
+def extract_cnb(pages: DataFrame, keep_failed: bool = False) -> DataFrame:
+    """Site B pages to 22-column records (failed fetches kept, with their
+    `error`, only when `keep_failed`)."""
+    doc = F.col("doc")
     facts = site_b_fact_entries(doc)
     h1 = site_b_text(doc, "h1")
     model = F.coalesce(h1, fact_value(facts, "model"))
@@ -371,7 +381,13 @@ def extract_cnb(pages: DataFrame) -> DataFrame:
             "scraped_date": F.date_format(F.col("fetched_at"), "yyyy-MM-dd HH:mm:ss"),
         }
     )
-    return pages.filter((F.col("source") == "cnb") & F.col("error").isNull()).select(
+    if keep_failed:
+        cols["error"] = F.col("error")
+        cols["fetched_at"] = F.col("fetched_at")
+    wanted = F.col("source") == "cnb"
+    if not keep_failed:
+        wanted = wanted & F.col("error").isNull()
+    return pages.filter(wanted).withColumn("doc", without_noise(F.col("html"))).select(
         *[c.alias(n) for n, c in cols.items()]
     )
 

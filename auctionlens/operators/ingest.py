@@ -142,31 +142,31 @@ def catch_up_cnb(history: DataFrame, candidates: DataFrame, pages: DataFrame,
 def page_outcomes(pages: DataFrame, bat_history: DataFrame, cnb_history: DataFrame,
                   origins: DataFrame) -> DataFrame:
     """Each fetched page's outcome: failed, in_progress, insufficient, seen or
-    accepted, tested in that order."""
+    accepted, tested in that order.
+
+    Every page is classified from its own row (no self-join), so the same
+    plan also runs on a stream; the stored URLs are a static right side.
+    """
     failed = F.col("error").isNotNull()
+    cols = ["seq", "source", "url", "fetched_at", "failed", "unfinished", "enough"]
     bat = pages.filter(F.col("source") == "bat").select(
         "seq", "source", "url", "fetched_at", failed.alias("failed"),
         (~extraction.has_sale_line(F.col("html"))).alias("unfinished"), F.lit(True).alias("enough"),
     )
-    legacy_ok = extraction.extract_bat_legacy(pages, origins).select(
-        "seq", sufficient(F.col("model"), F.col("views"), F.col("bids")).alias("enough")
-    )
-    legacy = (
-        pages.filter(F.col("source") == "bat_legacy")
-        .select("seq", "source", "url", "fetched_at", failed.alias("failed"), F.lit(False).alias("unfinished"))
-        .join(legacy_ok, "seq", "left")
+    legacy = extraction.extract_bat_legacy(
+        pages.filter(F.col("source") == "bat_legacy"), origins, keep_failed=True
+    ).select(
+        "seq", F.lit("bat_legacy").alias("source"), F.col("auction_url").alias("url"), "fetched_at",
+        F.col("error").isNotNull().alias("failed"), F.lit(False).alias("unfinished"),
+        sufficient(F.col("model"), F.col("views"), F.col("bids")).alias("enough"),
     )
-    cnb_ok = extraction.extract_cnb(pages).select(
-        "seq",
+    cnb = extraction.extract_cnb(pages.filter(F.col("source") == "cnb"), keep_failed=True).select(
+        "seq", F.lit("cnb").alias("source"), F.col("auction_url").alias("url"), "fetched_at",
+        F.col("error").isNotNull().alias("failed"),
         (~completed(F.col("sale_date"))).alias("unfinished"),
         sufficient(F.col("model"), F.col("views"), F.col("bids")).alias("enough"),
     )
-    cnb = (
-        pages.filter(F.col("source") == "cnb")
-        .select("seq", "source", "url", "fetched_at", failed.alias("failed"))
-        .join(cnb_ok, "seq", "left")
-    )
-    flags = bat.unionByName(legacy).unionByName(cnb)
+    flags = bat.select(*cols).unionByName(legacy.select(*cols)).unionByName(cnb.select(*cols))
     site_a = discovery.stored_urls(bat_history).select(F.col("auction_url").alias("url"), F.lit("A").alias("site"))
     site_b = discovery.stored_urls(cnb_history).select(F.col("auction_url").alias("url"), F.lit("B").alias("site"))
     stored = site_a.unionByName(site_b).withColumn("stored", F.lit(True))

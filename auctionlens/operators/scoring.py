@@ -143,13 +143,12 @@ def scored_panel(clean: DataFrame, rules: DataFrame) -> DataFrame:
     return attach_social(panel, social_estimates(panel, rules))
 
 
-def market_index(panel: DataFrame, as_of: dt.datetime, weights=WEIGHTS) -> DataFrame:
-    """Standardise, weight, scale to 0-100, rank per quarter and take momentum.
+def quarter_scores(panel: DataFrame, weights=WEIGHTS) -> DataFrame:
+    """z-scores, weighted score, 0-100 index and rank within each quarter.
 
     z-scores use the quarter's mean and sample standard deviation (0 for a
     single row or no spread).  The index is 50 when a quarter's scores are all
-    equal.  Rank is 1 + rows of the quarter with a greater index.  Momentum is
-    the change from the model's previous observed quarter, gaps allowed.
+    equal.  Rank is 1 + rows of the quarter with a greater index.
     """
     wq = Window.partitionBy("quarter")
     z = {}
@@ -169,14 +168,45 @@ def market_index(panel: DataFrame, as_of: dt.datetime, weights=WEIGHTS) -> DataF
         "MII_Index",
         F.when(hi > lo, (F.col("MII_Score") - lo) / (hi - lo) * F.lit(100.0)).otherwise(F.lit(50.0)),
     )
-    scored = scored.withColumn(
+    return scored.withColumn(
         "Quarter_Rank", F.rank().over(wq.orderBy(F.desc("MII_Index"))).cast("int")
     )
+
+
+def with_momentum(scored: DataFrame) -> DataFrame:
+    """Index change from the model's previous observed quarter (gaps allowed)."""
     wm = Window.partitionBy("model").orderBy("quarter")
-    scored = scored.withColumn("MII_Momentum", F.col("MII_Index") - F.lag("MII_Index").over(wm))
+    return scored.withColumn("MII_Momentum", F.col("MII_Index") - F.lag("MII_Index").over(wm))
+
+
+def stamped(scored: DataFrame, as_of: dt.datetime, weights=WEIGHTS) -> DataFrame:
     return scored.withColumns(
         {
             "calculation_date": F.lit(as_of).cast("timestamp_ntz"),
             "components_used": F.lit(", ".join(n for n, _ in weights)),
         }
     ).select(*INDEX_COLUMNS)
+
+
+def market_index(panel: DataFrame, as_of: dt.datetime, weights=WEIGHTS) -> DataFrame:
+    """Standardise, weight, scale to 0-100, rank per quarter and take momentum."""
+    return stamped(with_momentum(quarter_scores(panel, weights)), as_of, weights)
+
+
+def rescore(previous: DataFrame, clean_all: DataFrame, clean_new: DataFrame, rules: DataFrame,
+            as_of: dt.datetime) -> DataFrame:
+    """Bring stored results up to date after new listing rows.
+
+    Only quarters that received new rows are scored again, from all cleaned
+    rows of those quarters; other quarters keep their stored scores.
+    Momentum is then recomputed over the whole result, since a model's
+    previous observed quarter or its index there may have changed.  The
+    touched-quarter list holds one row per quarter, a bounded size.
+    """
+    touched = clean_new.filter(F.col("quarter").isNotNull()).select("quarter").distinct()
+    rows = clean_all.join(F.broadcast(touched), "quarter", "left_semi")
+    fresh = quarter_scores(scored_panel(rows, rules))
+    kept = previous.join(F.broadcast(touched), "quarter", "left_anti")
+    cols = [c for c in INDEX_COLUMNS if c not in ("MII_Momentum", "calculation_date", "components_used")]
+    combined = kept.select(*cols).unionByName(fresh.select(*cols))
+    return stamped(with_momentum(combined), as_of)
