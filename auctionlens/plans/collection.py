@@ -105,11 +105,11 @@ def year_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_dedup_first(spark: SparkSession, base: str) -> DataFrame:
-    return history.keep_first(Tables(spark, base).cnb_listings)
+    return history.keep_first(Tables(spark, base).cnb_listings).select("auction_url", "seq", "bids", "scraped_date")
 
 
 def history_dedup_last(spark: SparkSession, base: str) -> DataFrame:
-    return history.keep_last(Tables(spark, base).bat_listings)
+    return history.keep_last(Tables(spark, base).bat_listings).select("auction_url", "seq", "bids", "views", "error")
 
 
 def store_profile(spark: SparkSession, base: str) -> DataFrame:

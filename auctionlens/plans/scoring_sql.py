@@ -36,6 +36,12 @@ SELECT 'CNB', 1, seq, auction_url, model, make, year, views, bids, comments, sal
 FROM cnb_listings
 """
 
+UNION_SOURCES_SQL = f"""
+SELECT data_source, seq, auction_url, model, make, year, views, bids, comments, sale_amount,
+       sale_date, scraped_date
+FROM ({UNION_SQL}) u
+"""
+
 _TRIMMED_MODEL = f"regexp_replace({_nz('model')}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 _YEAR_NUM = f"TRY_CAST(trunc(TRY_CAST({_nz('year')} AS DOUBLE)) AS INTEGER)"

@@ -113,3 +113,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def load_first_existing(spark: SparkSession, locations: list[str]) -> DataFrame | None:
+    """Read the first location that exists; None when none does.
+
+    A location that exists but cannot be read raises; it is never skipped
+    in favour of the next one.
+    """
+    for loc in locations:
+        if path_exists(spark, loc):
+            return spark.read.parquet(loc)
+    return None
