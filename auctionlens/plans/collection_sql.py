@@ -215,8 +215,8 @@ v AS (
   FROM d
 )
 SELECT vin, count(DISTINCT auction_url)::BIGINT AS listings, min(sale) AS first_sale, max(sale) AS last_sale,
-       arg_min(amount, epoch(sale) * 1e12 + seq) FILTER (WHERE sale IS NOT NULL) AS first_amount,
-       arg_max(amount, epoch(sale) * 1e12 - seq) FILTER (WHERE sale IS NOT NULL) AS last_amount
+       arg_min(amount, strftime(sale, '%Y%m%d')::BIGINT * 1000000000 + seq) FILTER (WHERE sale IS NOT NULL) AS first_amount,
+       arg_max(amount, strftime(sale, '%Y%m%d')::BIGINT * 1000000000 - seq) FILTER (WHERE sale IS NOT NULL) AS last_amount
 FROM v WHERE vin IS NOT NULL AND vin <> ''
 GROUP BY vin HAVING count(DISTINCT auction_url) >= 2
 """
