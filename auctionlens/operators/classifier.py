@@ -45,7 +45,7 @@ def pipeline(max_iter: int = 50) -> Pipeline:
             StringIndexer(inputCol="make_key", outputCol="make_idx", handleInvalid="keep"),
             OneHotEncoder(inputCols=["make_idx"], outputCols=["make_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=numeric + ["make_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01,
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.1,
                                standardization=True),
         ]
     )
