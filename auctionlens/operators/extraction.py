@@ -240,44 +240,45 @@ def extract_bat_legacy(pages: DataFrame, origins: DataFrame, keep_failed: bool =
     origin derived from the title.
 
     Failed fetches are left out unless `keep_failed`, which keeps them (with
-    their `error`) for outcome accounting.
+    their `error`) for outcome accounting.  Staged: page texts first, then
+    the fields derived from them.
     """
     raw = F.col("html")
-    doc = F.col("doc")
-    model = field_text(doc, "h1")
-    year_word = F.regexp_extract(model, YEAR_WORD, 1)
-    year = _blank_null(year_word)
-    stats = field_text(doc, classes=("stats-list",))
-    ended = field_text(doc, classes=("time-ended",))
-    views = F.coalesce(_count_in(stats, "view"), _first_markup(raw, LEGACY_VIEW_MARKUP))
     wanted = F.col("source") == "bat_legacy"
     if not keep_failed:
         wanted = wanted & F.col("error").isNull()
-    records = pages.filter(wanted).withColumn("doc", without_noise(raw)).select(
-        "seq",
-        "error",
-        "fetched_at",
-        F.col("url").alias("auction_url"),
-        model.alias("model"),
-        year.alias("year"),
-        make_after_first_word(model).alias("make"),
-        era_of(year.try_cast("int")).alias("era"),
+    staged = pages.filter(wanted).withColumn("doc", without_noise(raw))
+    doc = F.col("doc")
+    staged = staged.select(
+        "seq", "error", "fetched_at", F.col("url").alias("auction_url"),
+        field_text(doc, "h1").alias("model"),
+        field_text(doc, classes=("stats-list",)).alias("stats"),
+        field_text(doc, classes=("time-ended",)).alias("ended"),
+        field_text(doc, classes=("sale-status",)).alias("status"),
+        _first_markup(raw, LEGACY_VIEW_MARKUP).alias("markup_views"),
         _price_legacy(doc).alias("sale_amount"),
-        _count_in(stats, "comment").alias("comments"),
-        _count_in(stats, "bid").alias("bids"),
-        _count_in(stats, "watcher").alias("watchers"),
-        views.alias("views"),
         F.coalesce(*[_blank_null(utrim(decode_entities(first_group(raw, p)))) for p in LEGACY_LOCATION_MARKUP]).alias(
             "location"
         ),
-        ended.alias("sale_date"),
-        ended.alias("end_date"),
-        F.when(
-            field_text(doc, classes=("sale-status",)).isNotNull(),
-            keyword_sale_type(field_text(doc, classes=("sale-status",))),
-        ).alias("sale_type"),
         _seller_legacy(raw).alias("seller_type"),
         field_text(doc, classes=("category-tag",)).alias("category"),
+    )
+    model, stats = F.col("model"), F.col("stats")
+    staged = staged.withColumn("year", _blank_null(F.regexp_extract(model, YEAR_WORD, 1)))
+    records = staged.select(
+        "seq", "error", "fetched_at", "auction_url", "model", "year",
+        make_after_first_word(model).alias("make"),
+        era_of(F.col("year").try_cast("int")).alias("era"),
+        "sale_amount",
+        _count_in(stats, "comment").alias("comments"),
+        _count_in(stats, "bid").alias("bids"),
+        _count_in(stats, "watcher").alias("watchers"),
+        F.coalesce(_count_in(stats, "view"), F.col("markup_views")).alias("views"),
+        "location",
+        F.col("ended").alias("sale_date"),
+        F.col("ended").alias("end_date"),
+        F.when(F.col("status").isNotNull(), keyword_sale_type(F.col("status"))).alias("sale_type"),
+        "seller_type", "category",
         F.lit(None).cast("string").alias("partner"),
         F.lit(None).cast("string").alias("end_timestamp"),
     )
@@ -309,17 +310,23 @@ def site_b_text(doc: Column, tag: str = r"\w+", classes: tuple[str, ...] = ()) -
 
 
 def site_b_fact_entries(doc: Column) -> Column:
-    """(key, value) of every dt in a dl and its next sibling element."""
+    """(key, value) of every dt in a dl and its next sibling element.
+
+    Keys and values come from two scans of the definition lists with the
+    same pair pattern, zipped back together in document order.
+    """
     dls = F.array_join(F.regexp_extract_all(doc, F.lit(r"(?s)<dl\b[^>]*>(.*?)</dl>"), F.lit(1)), "")
     pair_rx = r"(?s)<dt\b[^>]*>(.*?)</dt>\s*<(\w+)\b[^>]*>(.*?)</\2>"
-    pairs = F.regexp_extract_all(dls, F.lit(pair_rx), F.lit(0))
+    keys = F.regexp_extract_all(dls, F.lit(pair_rx), F.lit(1))
+    values = F.regexp_extract_all(dls, F.lit(pair_rx), F.lit(3))
 
     def entry(p):
-        key_text = utrim(decode_entities(strip_tags(F.regexp_extract(p, pair_rx, 1))))
+        key_text = utrim(decode_entities(strip_tags(p["k"])))
         key = F.lower(F.replace(key_text, F.lit(" "), F.lit("_")))
-        value = site_b_clean(decode_entities(strip_tags(F.regexp_extract(p, pair_rx, 3))))
+        value = site_b_clean(decode_entities(strip_tags(p["v"])))
         return F.struct(key.alias("key"), value.alias("value"))
 
+    pairs = F.arrays_zip(keys.alias("k"), values.alias("v"))
     return F.filter(
         F.transform(pairs, entry), lambda e: e["key"].isin(SITE_B_FACT_KEYS) & e["value"].isNotNull()
     )
@@ -352,44 +359,59 @@ def _digit_run_or_zero(text: Column) -> Column:
 
 def extract_cnb(pages: DataFrame, keep_failed: bool = False) -> DataFrame:
     """Site B pages to 22-column records (failed fetches kept, with their
-    `error`, only when `keep_failed`)."""
+    `error`, only when `keep_failed`).
+
+    Staged like the site A extractor: page regions first, then fields.
+    """
+    wanted = F.col("source") == "cnb"
+    if not keep_failed:
+        wanted = wanted & F.col("error").isNull()
+    carried = ["error", "fetched_at"] if keep_failed else []
+    staged = pages.filter(wanted).select(
+        "seq", "url", "fetched_at", *(["error"] if keep_failed else []),
+        without_noise(F.col("html")).alias("doc"),
+    )
     doc = F.col("doc")
-    facts = site_b_fact_entries(doc)
-    h1 = site_b_text(doc, "h1")
-    model = F.coalesce(h1, fact_value(facts, "model"))
-    fact_make = fact_value(facts, "make")
-    status = site_b_text(doc, "span", ("value",))
-    views = field_text(doc, "span", ("views",))
+    staged = staged.select(
+        "seq", "url", "fetched_at", *(["error"] if keep_failed else []),
+        site_b_fact_entries(doc).alias("facts"),
+        site_b_text(doc, "h1").alias("h1"),
+        site_b_text(doc, "span", ("value",)).alias("status"),
+        field_text(doc, "span", ("views",)).alias("views_text"),
+        site_b_text(doc, "span", ("bid-value",)).alias("sale_amount"),
+        site_b_text(doc, "span", ("time-ended",)).alias("sale_date"),
+        site_b_text(doc, "li", ("num-bids",)).alias("bids_text"),
+        site_b_text(doc, classes=("comments-count",)).alias("comments_text"),
+        site_b_text(doc, "li", ("seller",)).alias("seller"),
+    )
+    facts = F.col("facts")
+    staged = staged.withColumn("model", F.coalesce(F.col("h1"), fact_value(facts, "model")))
+    model = F.col("model")
+    status = F.col("status")
     cols = {
         "seq": F.col("seq"),
         "auction_url": F.col("url"),
         "model": model,
-        "make": F.coalesce(fact_make, make_from_model(model)),
+        "make": F.coalesce(fact_value(facts, "make"), make_from_model(model)),
     }
     for k in SITE_B_FACT_KEYS[2:]:
         cols[k] = fact_value(facts, k)
     cols.update(
         {
-            "sale_amount": site_b_text(doc, "span", ("bid-value",)),
-            "sale_date": site_b_text(doc, "span", ("time-ended",)),
+            "sale_amount": F.col("sale_amount"),
+            "sale_date": F.col("sale_date"),
             "sale_type": F.when(status.isNotNull(), keyword_sale_type(status)),
-            "bids": _digit_run_or_zero(site_b_text(doc, "li", ("num-bids",))),
-            "views": F.replace(views, F.lit(","), F.lit("")),
-            "comments": _digit_run_or_zero(site_b_text(doc, classes=("comments-count",))),
-            "seller": site_b_text(doc, "li", ("seller",)),
+            "bids": _digit_run_or_zero(F.col("bids_text")),
+            "views": F.replace(F.col("views_text"), F.lit(","), F.lit("")),
+            "comments": _digit_run_or_zero(F.col("comments_text")),
+            "seller": F.col("seller"),
             "year": site_b_year(F.col("url"), model),
             "scraped_date": F.date_format(F.col("fetched_at"), "yyyy-MM-dd HH:mm:ss"),
         }
     )
-    if keep_failed:
-        cols["error"] = F.col("error")
-        cols["fetched_at"] = F.col("fetched_at")
-    wanted = F.col("source") == "cnb"
-    if not keep_failed:
-        wanted = wanted & F.col("error").isNull()
-    return pages.filter(wanted).withColumn("doc", without_noise(F.col("html"))).select(
-        *[c.alias(n) for n, c in cols.items()]
-    )
+    for c in carried:
+        cols[c] = F.col(c)
+    return staged.select(*[c.alias(n) for n, c in cols.items()])
 
 
 CNB_RECORD_COLUMNS = [

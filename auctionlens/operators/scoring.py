@@ -48,22 +48,28 @@ INDEX_COLUMNS = [
 ]
 
 
-def social_estimates(models: DataFrame, rules: DataFrame) -> DataFrame:
-    """Estimated social reach per distinct model.
+# Largest rule table that is broadcast to every task; beyond it the rules are
+# matched with a shuffled equi-join on keyword substrings instead.
+RULES_BROADCAST_MAX = 10000
 
-    A rule matches when its keyword is a substring of the lower-cased model.
-    Instead of testing every (model, rule) pair, each model is cut into its
-    substrings of the keyword lengths and joined to the rules on equality;
-    the join is an ordinary equi-join that Catalyst broadcasts while the
-    rule table is small and shuffles once it is not.
+
+def _rule_hits_broadcast(models: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every (model, rule) whose keyword occurs in the lower-cased model.
+
+    The checked-small rule table is broadcast and tested against each model
+    in turn (a nested-loop join that emits only matching pairs).
+    """
+    m = models.withColumn("_m", F.lower(F.col("model")))
+    hits = m.join(F.broadcast(rules), F.col("_m").contains(F.col("keyword")))
+    return hits.select("model", "kind", "priority", "mentions")
+
+
+def _rule_hits_by_substring(models: DataFrame, rules: DataFrame, lengths: list[int]) -> DataFrame:
+    """As `_rule_hits_broadcast`, for rule tables too large to broadcast.
+
+    Each model is cut into its substrings of the keyword lengths and joined
+    to the rules on equality, an ordinary shuffled equi-join.
     """
-    distinct_models = models.select("model").distinct()
-    lengths = [
-        r[0]
-        for r in rules.select(F.length("keyword").alias("n")).distinct().filter("n > 0").collect()
-    ]
-    # Every substring of each keyword length; a model shorter than a length
-    # yields no piece of that length.
     subs = [
         F.expr(
             f"filter(transform(sequence(1, greatest(char_length(lower(model)) - {n - 1}, 1)),"
@@ -71,14 +77,27 @@ def social_estimates(models: DataFrame, rules: DataFrame) -> DataFrame:
         )
         for n in sorted(lengths)
     ]
-    all_pieces = F.array_distinct(F.flatten(F.array(*subs))) if subs else F.array().cast("array<string>")
-    substrings = distinct_models.select("model", F.explode(all_pieces).alias("piece"))
-    hits = substrings.join(
-        rules.select(
-            F.col("keyword").alias("piece"), "kind", "priority", "mentions"
-        ),
-        "piece",
-    )
+    pieces = F.array_distinct(F.flatten(F.array(*subs))) if subs else F.array().cast("array<string>")
+    exploded = models.select("model", F.explode(pieces).alias("keyword"))
+    return exploded.join(rules, "keyword").select("model", "kind", "priority", "mentions")
+
+
+def social_estimates(models: DataFrame, rules: DataFrame) -> DataFrame:
+    """Estimated social reach per distinct model.
+
+    A rule matches when its keyword is a substring of the lower-cased model.
+    The first keyword rule by priority gives a share of its mentions; brand
+    floor rules give a minimum; every model gets at least the base figure.
+    """
+    distinct_models = models.select("model").distinct()
+    kept = rules.filter(F.length("keyword") > 0)
+    stats = kept.agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set(F.length("keyword")).alias("lengths")
+    ).first()
+    if stats["n"] <= RULES_BROADCAST_MAX:
+        hits = _rule_hits_broadcast(distinct_models, kept)
+    else:
+        hits = _rule_hits_by_substring(distinct_models, kept, list(stats["lengths"]))
     is_kw = F.col("kind") == "keyword"
     is_floor = F.col("kind") == "floor"
     per_model = hits.groupBy("model").agg(
