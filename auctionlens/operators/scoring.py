@@ -162,34 +162,75 @@ def scored_panel(clean: DataFrame, rules: DataFrame) -> DataFrame:
     return attach_social(panel, social_estimates(panel, rules))
 
 
+# The 0-100 index range is cut into this many equal buckets to rank rows:
+# rows of a quarter are ranked inside their (quarter, bucket) and offset by
+# the rows in higher buckets, so no quarter has to sit in a single task.
+RANK_BUCKETS = 1000
+
+
+def _per_quarter(df: DataFrame, *aggs: Column) -> DataFrame:
+    """A per-quarter aggregate joined back to every row.
+
+    The aggregate has one row per calendar quarter, a size fixed by the date
+    range rather than the data volume, so it is broadcast.
+    """
+    stats = df.groupBy("quarter").agg(*aggs)
+    return df.join(F.broadcast(stats), "quarter")
+
+
+def quarter_rank(scored: DataFrame, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """1 + rows of the same quarter with a greater index (ties share a rank).
+
+    Equal indexes always share a bucket, so a bucket's local rank plus the
+    count of rows in the quarter's higher buckets is the exact rank.  The
+    per-bucket counts are at most quarters x buckets rows.
+    """
+    bucket = F.least(F.floor(F.col("MII_Index") * (buckets / 100.0)), F.lit(buckets - 1)).cast("int")
+    with_bucket = scored.withColumn("_bucket", bucket)
+    counts = with_bucket.groupBy("quarter", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy("quarter").orderBy(F.desc("_bucket")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0))).drop("_n")
+    local = Window.partitionBy("quarter", "_bucket").orderBy(F.desc("MII_Index"))
+    return (
+        with_bucket.join(F.broadcast(offsets), ["quarter", "_bucket"])
+        .withColumn("Quarter_Rank", (F.col("_above") + F.rank().over(local)).cast("int"))
+        .drop("_bucket", "_above")
+    )
+
+
 def quarter_scores(panel: DataFrame, weights=WEIGHTS) -> DataFrame:
     """z-scores, weighted score, 0-100 index and rank within each quarter.
 
     z-scores use the quarter's mean and sample standard deviation (0 for a
     single row or no spread).  The index is 50 when a quarter's scores are all
-    equal.  Rank is 1 + rows of the quarter with a greater index.
+    equal.  Rank is 1 + rows of the quarter with a greater index.  Quarter
+    statistics are per-quarter aggregates joined back, not windows, so a
+    quarter holding most of the rows is still spread over many tasks.
     """
-    wq = Window.partitionBy("quarter")
-    z = {}
+    aggs = []
     for m in METRICS:
         x = F.col(m).cast("double")
-        sd = F.stddev_samp(x).over(wq)
-        z[f"z_{m}"] = F.when(sd > 0, (x - F.avg(x).over(wq)) / sd).otherwise(F.lit(0.0))
-    scored = panel.withColumns(z)
+        aggs += [F.avg(x).alias(f"_mean_{m}"), F.stddev_samp(x).alias(f"_sd_{m}")]
+    with_stats = _per_quarter(panel, *aggs)
+    z = {}
+    for m in METRICS:
+        sd = F.col(f"_sd_{m}")
+        z[f"z_{m}"] = F.when(sd > 0, (F.col(m).cast("double") - F.col(f"_mean_{m}")) / sd).otherwise(F.lit(0.0))
+    scored = with_stats.withColumns(z).drop(*[c for c in with_stats.columns if c.startswith("_")])
     total = float(sum(w for _, w in weights))
     score = F.lit(0.0)
     for name, w in weights:
         score = score + F.col(name) * F.lit(w)
     scored = scored.withColumn("MII_Score", score / F.lit(total))
-    lo = F.min("MII_Score").over(wq)
-    hi = F.max("MII_Score").over(wq)
-    scored = scored.withColumn(
+    ranged = _per_quarter(scored, F.min("MII_Score").alias("_lo"), F.max("MII_Score").alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    indexed = ranged.withColumn(
         "MII_Index",
         F.when(hi > lo, (F.col("MII_Score") - lo) / (hi - lo) * F.lit(100.0)).otherwise(F.lit(50.0)),
-    )
-    return scored.withColumn(
-        "Quarter_Rank", F.rank().over(wq.orderBy(F.desc("MII_Index"))).cast("int")
-    )
+    ).drop("_lo", "_hi")
+    return quarter_rank(indexed)
 
 
 def with_momentum(scored: DataFrame) -> DataFrame:

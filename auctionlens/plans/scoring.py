@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from auctionlens.operators import analytics, reports, scoring
 from auctionlens.operators.cleaning import CLEAN_COLUMNS, clean_listings, union_sources
 from auctionlens.sources.tables import Tables
+from auctionlens.sources.workspace import materialize
 
 # The instant the stored histories are scored at: the end of their range.
 AS_OF = dt.datetime(2025, 6, 30, 0, 0, 0)
@@ -40,7 +41,16 @@ def scored(spark: SparkSession, base: str, compat: bool = False, as_of: dt.datet
 
 
 def score_clean(clean: DataFrame, rules: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return scoring.market_index(scoring.scored_panel(clean, rules), as_of)
+    """Score cleaned listings.  The panel is written once to the checkpoint
+    folder, since the per-quarter statistics, the index range and the rank
+    buckets each read it."""
+    return scoring.market_index(materialize(scoring.scored_panel(clean, rules)), as_of)
+
+
+def scored_results(spark: SparkSession, base: str) -> DataFrame:
+    """The market index written once to the checkpoint folder, for reports
+    that read it more than once (latest quarter and its rows)."""
+    return materialize(scored(spark, base))
 
 
 def union_sources_table(spark: SparkSession, base: str) -> DataFrame:
@@ -71,33 +81,33 @@ def market_index_compat_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_quarter_results_table(spark: SparkSession, base: str) -> DataFrame:
-    return reports.latest_quarter_rows(scored(spark, base)).select(
+    return reports.latest_quarter_rows(scored_results(spark, base)).select(
         "model", "quarter", "MII_Index", "Quarter_Rank", "MII_Momentum", "make"
     )
 
 
 def top_models_table(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_models(scored(spark, base))
+    return reports.top_models(scored_results(spark, base))
 
 
 def top_gainers_table(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_gainers(scored(spark, base))
+    return reports.top_gainers(scored_results(spark, base))
 
 
 def make_stats_table(spark: SparkSession, base: str) -> DataFrame:
-    return reports.make_stats(scored(spark, base))
+    return reports.make_stats(scored_results(spark, base))
 
 
 def top_makes_table(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_makes(scored(spark, base))
+    return reports.top_makes(scored_results(spark, base))
 
 
 def result_summary_table(spark: SparkSession, base: str) -> DataFrame:
-    return reports.result_summary(scored(spark, base))
+    return reports.result_summary(scored_results(spark, base))
 
 
 def leaderboard_display_table(spark: SparkSession, base: str) -> DataFrame:
-    results = scored(spark, base)
+    results = scored_results(spark, base)
     return reports.leaderboard_display(reports.top_models(results), reports.top_gainers(results))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, never used folder below the shared root for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write `df` once as Parquet below the shared checkpoint folder and read
+    it back, cutting its lineage.
+
+    Used for an intermediate that several branches of a plan read (the
+    model x quarter panel, a result table feeding several reports): it is
+    computed once, read back column-pruned, and a lost executor costs a
+    re-read instead of a recomputation from the listings.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
