@@ -162,3 +162,15 @@ def approx_price_quantiles_table(spark: SparkSession, base: str) -> DataFrame:
 def model_variants_table(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return analytics.model_variants([t.bat_listings, t.cnb_listings])
+
+
+def bids_per_view_by_make_quarter_table(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.bids_per_view_by_make_quarter(cleaned(spark, base))
+
+
+def dealer_premium_by_make_table(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.dealer_premium_by_make(cleaned(spark, base))
+
+
+def price_momentum_by_model_table(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.price_momentum_by_model(cleaned(spark, base))

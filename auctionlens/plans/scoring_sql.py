@@ -313,3 +313,35 @@ SELECT norm, count(*)::BIGINT AS variants, sum(n)::BIGINT AS rows,
        (array_agg(raw ORDER BY n DESC, raw))[1] AS top_text
 FROM t GROUP BY norm HAVING count(*) >= 2
 """
+
+BIDS_PER_VIEW_BY_MAKE_QUARTER_SQL = f"""
+SELECT make, quarter, count(*)::BIGINT AS auctions, sum(bids_numeric)::BIGINT AS bids,
+       sum(views_numeric)::BIGINT AS views,
+       CASE WHEN sum(views_numeric) > 0 THEN 1000.0 * sum(bids_numeric) / sum(views_numeric) END AS bids_per_k_views
+FROM ({clean_sql()}) c WHERE quarter IS NOT NULL AND make IS NOT NULL GROUP BY make, quarter
+"""
+
+DEALER_PREMIUM_BY_MAKE_SQL = f"""
+WITH c AS (
+  SELECT make, quarter, sale_amount_numeric::DOUBLE AS price,
+         CASE WHEN contains(lower(COALESCE(seller_type, '')), 'dealer') THEN 'Dealer'
+              WHEN contains(lower(COALESCE(seller_type, '')), 'private') THEN 'Private'
+              ELSE 'Unknown' END AS seller
+  FROM ({clean_sql()}) x
+  WHERE data_source = 'BAT' AND quarter IS NOT NULL AND make IS NOT NULL AND sale_amount_numeric > 0
+    AND lower(regexp_replace(sale_type, '^{_WS}+|{_WS}+$', '', 'g')) = 'sold'
+)
+SELECT make, quarter,
+       count(*) FILTER (WHERE seller = 'Dealer')::BIGINT AS dealer_sales,
+       count(*) FILTER (WHERE seller = 'Private')::BIGINT AS private_sales,
+       avg(price) FILTER (WHERE seller = 'Dealer') AS dealer_mean,
+       avg(price) FILTER (WHERE seller = 'Private') AS private_mean,
+       avg(price) FILTER (WHERE seller = 'Dealer') / avg(price) FILTER (WHERE seller = 'Private') - 1.0 AS premium
+FROM c GROUP BY make, quarter
+"""
+
+PRICE_MOMENTUM_BY_MODEL_SQL = f"""
+SELECT model, quarter, priced, median_price,
+       median_price - lag(median_price) OVER (PARTITION BY model ORDER BY quarter) AS price_change
+FROM ({MEDIAN_PRICE_BY_MODEL_QUARTER_SQL}) m
+"""
