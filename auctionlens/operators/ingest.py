@@ -8,7 +8,7 @@ after every stored one, so "first" and "last" keep meaning arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auctionlens.functions.text import number_truncated, nullify
@@ -107,18 +107,26 @@ def export_order(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc_nulls_last(number_truncated(nullify(F.col("year")))), F.col("seq"))
 
 
-def numbered_frontier(frontier: DataFrame, order: str) -> DataFrame:
-    """Consecutive 0-based positions of the frontier in `order`.
+def numbered_frontier(frontier: DataFrame, order: str, parts: int | None = None) -> DataFrame:
+    """Consecutive 0-based positions of the frontier in `order` (unique values).
 
-    Uses the RDD zipWithIndex after a distributed sort: one extra job counts
-    each partition, then every partition numbers its own rows.
+    The frontier is range-partitioned on `order`, so partition i holds a
+    contiguous run of positions; each partition numbers its own rows and
+    adds the row count of the partitions before it.  The count table has one
+    row per partition, so it is broadcast.
     """
     spark = frontier.sparkSession
-    ordered = frontier.orderBy(order)
-    cols = ordered.columns
-    indexed = ordered.rdd.zipWithIndex().map(lambda t: tuple(t[0]) + (t[1],))
-    schema = ordered.schema.add("position", "long")
-    return spark.createDataFrame(indexed, schema).select(*cols, "position")
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = frontier.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id())
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    local = Window.partitionBy("_part").orderBy(order)
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn("position", (F.col("_offset") + F.row_number().over(local) - 1).cast("long"))
+        .drop("_part", "_offset")
+    )
 
 
 def catch_up_cnb(history: DataFrame, candidates: DataFrame, pages: DataFrame,
