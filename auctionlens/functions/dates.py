@@ -82,7 +82,7 @@ def validated_year(year_text, model, max_year: int, compat: bool = False) -> Col
     """Stored year if it is a number within 1900..max_year, else a year word
     of the model text within that range.
 
-    With `compat`, the model fallback behaves as the original scorer did: it
+    With `compat`, the model fallback behaves as in earlier published results: it
     only ever saw the two-digit century, which never passes, so it yields null.
     """
     stored = in_range(number_truncated(year_text), 1900, max_year)

@@ -23,7 +23,7 @@ from auctionlens.functions.text import count_or_zero, nullify, utrim
 # URL slug used as the model when a source has neither model nor title.
 MODEL_SLUG = r"/listing/([^/]+)$"
 
-# Label given by the original scorer to rows whose date did not parse.
+# Quarter label of rows whose date did not parse, in the compatible mode.
 COMPAT_NO_QUARTER = "NaT"
 
 
@@ -67,7 +67,7 @@ def clean_listings(union: DataFrame, as_of: dt.datetime, compat: bool = False) -
     year is validated against ``as_of``, and the sale quarter comes from the
     collection time, else the sale date, per row.
 
-    ``compat`` reproduces the original scorer: quarter from the collection
+    ``compat`` reproduces earlier published index results: quarter from the collection
     time only (else 'NaT'), and no year fallback from the model text.
     """
     max_year = as_of.year + 2

@@ -1,10 +1,10 @@
-"""Headed CSV files of listing histories, the original interchange format.
+"""Headed CSV files of listing histories, the interchange format of the stored files.
 
 Writing keeps every value exact: quotes are doubled, embedded commas and
 newlines are quoted, leading and trailing spaces are kept, and an empty
 string (written as ``""``) stays distinct from a null (an empty field).
 Reading maps columns by header name, one read per header layout, and turns
-the null-like tokens of the original files into nulls.
+the null-like tokens of those files into nulls.
 """
 
 from __future__ import annotations
