@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 SLICE_BYTES = 8 << 20
 
@@ -42,13 +43,15 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def index_words(texts: Iterable[bytes], lower: bool = False) -> WordIndex:
-    """Number the distinct words of `texts`; `lower` turns A-Z to lower case first."""
+def index_words(texts: Iterable[bytes], lower: bool = False, end: bytes | None = None) -> WordIndex:
+    """Number the distinct words of `texts`; `lower` turns A-Z to lower case first, `end` is added to each text's words."""
     seen: defaultdict[bytes, int] = defaultdict()
     seen.default_factory = seen.__len__
     parts = []
     for text in texts:
         words = (text.lower() if lower else text).split()
+        if end is not None:
+            words.append(end)
         parts.append(np.fromiter(map(seen.__getitem__, words), np.int32, len(words)))
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
     return WordIndex(list(seen), np.concatenate([np.empty(0, np.int32), *parts]), lengths)
@@ -61,3 +64,15 @@ def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     if full.any():
         out[full] = np.add.reduceat(values.astype(np.float64), (np.cumsum(lengths) - lengths)[full])
     return out
+
+
+def pack(values: np.ndarray) -> bytes:
+    """`values` in little space: bytes of equal weight stand together and are compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+
+
+def unpack(data: bytes, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
