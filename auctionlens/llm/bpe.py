@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import duckdb
 import numpy as np
@@ -24,12 +27,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auctionlens.llm.words import slices, utf8
 from auctionlens.sources.tables import read_table
 
 #: How the vocabulary's tokenizer cuts a text into pieces, which it encodes one by one.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text encoded at a time; DuckDB's tables need several times as much memory.
+SLICE_BYTES = 3 << 20
+#: Pieces that a worker remembers, the vocabulary's tokens among them.
+KEPT = 400_000
 #: Bytes from which a piece is contracted in fewer, costlier steps; at most 255.
 LONG = 64
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -121,28 +129,38 @@ class Codec:
 
     def __init__(self, ranks: bytes):
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         vocabulary = pa.table({"id": pa.array(self.ids.values(), pa.int32()), "token": [token.decode("latin-1") for token in self.ids]})
         self.db.register("given", vocabulary)
         self.db.execute("create table vocabulary as select id, token, length(token)::int as size from given")
         self.db.execute(MERGES)
+        self.seen = {token: number for number, token in enumerate(self.ids)}
+        self.flat = np.fromiter(self.ids.values(), np.int32, len(self.ids))
+        self.lengths = np.ones(len(self.flat), np.int64)
         self.bytes = np.array([self.ids[bytes([byte])] for byte in range(256)], np.int32)
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces in a row, and how many each piece has."""
-        whole = np.fromiter((self.ids.get(piece, -1) for piece in pieces), np.int32, len(pieces))
-        rest = np.flatnonzero(whole < 0)
-        lengths = np.ones(len(pieces), np.int64)
-        if not len(rest):
-            return whole, lengths
-        sizes = np.fromiter((len(pieces[i]) for i in rest), np.int64, len(rest))
-        parts = [self._contract(pieces, rest[chosen], query) for chosen, query in ((sizes <= LONG, ENCODE), (sizes > LONG, ENCODE_LONG))]
-        owner, ids = (np.concatenate(x) for x in zip(*parts))
-        ids = ids[np.argsort(owner, kind="stable")]
-        lengths[rest] = np.bincount(owner, minlength=len(pieces))[rest]
-        out = np.repeat(whole, lengths)
-        out[out < 0] = ids
-        return out, lengths
+        """Ids of all pieces in a row, and how many each piece has.
+
+        The first `KEPT` pieces ever seen, mostly common ones, are remembered.
+        """
+        number = np.fromiter((self.seen.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        new = np.flatnonzero(number < 0)
+        sizes = np.fromiter((len(pieces[i]) for i in new), np.int64, len(new))
+        parts = [self._contract(pieces, new[chosen], query) for chosen, query in ((sizes <= LONG, ENCODE), (sizes > LONG, ENCODE_LONG)) if chosen.any()]
+        if parts:
+            owner, ids = (np.concatenate(x) for x in zip(*parts))
+            number[new] = len(self.lengths) + np.arange(len(new))
+            lengths = np.concatenate([self.lengths, np.bincount(owner, minlength=len(pieces))[new]])
+            flat = np.concatenate([self.flat, ids[np.argsort(owner, kind="stable")]])
+        else:
+            lengths, flat = self.lengths, self.flat
+        out = flat[spread((np.cumsum(lengths) - lengths)[number], lengths[number])]
+        if room := min(len(new), KEPT - len(self.lengths)):
+            self.seen.update(zip((pieces[i] for i in new[:room]), range(len(self.lengths), len(self.lengths) + room)))
+            self.lengths = lengths[: len(self.lengths) + room]
+            self.flat = flat[: self.lengths.sum()]
+        return out, lengths[number]
 
     def _contract(self, pieces: list[bytes], chosen: np.ndarray, query: str) -> tuple[np.ndarray, np.ndarray]:
         """(piece, id) of every token of the `chosen` pieces, in order within each."""
@@ -156,8 +174,12 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each whole text; strings of special tokens are ordinary text."""
-        seen: dict[str, int] = {}
-        parts = [np.array([seen.setdefault(piece, len(seen)) for piece in _pieces(text)], np.int64) for text in texts]
+        seen: defaultdict[str, int] = defaultdict()
+        seen.default_factory = seen.__len__
+        parts = []
+        for text in texts:
+            pieces = _splitter().findall(text)
+            parts.append(np.fromiter(map(seen.__getitem__, pieces), np.int32, len(pieces)))
         ids, lengths = self.encode_pieces([piece.encode() for piece in seen])
         starts = np.cumsum(lengths) - lengths
         return [ids[spread(starts[part], lengths[part])] for part in parts]
@@ -172,10 +194,6 @@ class Codec:
         return [next(found)[0].encode("latin-1") if length else b"" for length in lengths]
 
 
-def _pieces(text: str) -> list[str]:
-    return _splitter().findall(text)
-
-
 @lru_cache(1)
 def _splitter() -> regex.Pattern:
     return regex.compile(PATTERN)
@@ -198,18 +216,17 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encoded(text: Column, spark: SparkSession, ranks: bytes) -> Column:
-    """Token ids of a text column, as an array of int; a null text has none."""
-    shared = spark.sparkContext.broadcast(ranks)
+def _map_coded(docs: DataFrame, ranks: bytes, build: Callable[[pa.RecordBatch, list[np.ndarray], list[bytes]], pa.RecordBatch], schema: T.StructType) -> DataFrame:
+    """What `build` makes of rows of `docs`, their texts' ids, and the bytes that these decode to, a slice at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("array<int>")
-    def encode(column: pa.Array) -> pa.Array:
-        out = []
-        for part in slices([pa.record_batch([column], ["text"])], "text"):
-            out += _codec(shared.value).encode([text.decode("utf-8", "replace") for text in utf8(part["text"])])
-        return _lists(out)
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared.value)
+        for part in slices(batches, "text", SLICE_BYTES):
+            ids = codec.encode([text.decode("utf-8", "replace") for text in utf8(part["text"])])
+            yield build(part, ids, codec.decode(ids))
 
-    return encode(text)
+    return docs.mapInArrow(code, schema)
 
 
 def decoded(ids: Column, spark: SparkSession, ranks: bytes) -> Column:
@@ -241,14 +258,17 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """`docs` plus `ids` and `decoded` (the bytes of ids, equal to the text's); columns of those names are replaced."""
-    spark = docs.sparkSession
-    return docs.withColumn("ids", encoded(docs["text"], spark, ranks)).withColumn("decoded", decoded(F.col("ids"), spark, ranks))
+    """`docs` plus `ids` and `decoded`, the bytes that the ids stand for; columns of those names are replaced.
 
+    A null text has no ids and decodes to no bytes.
+    """
+    kept = docs.drop("ids", "decoded")
 
-def little_endian(ids: pa.Array) -> list[bytes]:
-    """Each row's ids as unsigned 32-bit numbers, lowest byte first."""
-    return [np.asarray(row.values if row.is_valid else [], "<u4").tobytes() for row in ids]
+    def build(part: pa.RecordBatch, ids: list[np.ndarray], decoded: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch([*part.columns, _lists(ids), pa.array(decoded, pa.binary())], [*part.schema.names, "ids", "decoded"])
+
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
+    return _map_coded(kept, ranks, build, schema)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -264,14 +284,9 @@ def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | Non
 def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (ids as little-endian unsigned 32-bit numbers) and decoded_sha256."""
 
-    @F.arrow_udf("binary")
-    def packed(ids: pa.Array) -> pa.Array:
-        return pa.array(little_endian(ids), pa.binary())
-
-    rows = encode_and_decode(docs.select("doc_id", "text"), ranks)
-    return rows.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    def build(part: pa.RecordBatch, ids: list[np.ndarray], decoded: list[bytes]) -> pa.RecordBatch:
+        digests = [[sha256(x).hexdigest() for x in values] for values in ((x.astype("<u4").tobytes() for x in ids), decoded)]
+        return pa.record_batch([part["doc_id"], pa.array(map(len, ids), pa.int64()), *digests], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = T.StructType([docs.schema["doc_id"]]).add("n_tokens", T.LongType()).add("ids_sha256", T.StringType()).add("decoded_sha256", T.StringType())
+    return _map_coded(docs.select("doc_id", "text"), ranks, build, schema)
