@@ -31,6 +31,15 @@ def sitemap_locs(sitemaps: DataFrame) -> DataFrame:
     ).select("seq", "doc_url", F.col("pos").cast("int"), decode_entities(utrim(F.col("raw"))).alias("loc"))
 
 
+def _index_children(locs: DataFrame, index_suffix: str) -> DataFrame:
+    """The newest auctions child that each fetch of a sitemap index names."""
+    return (
+        locs.filter(F.col("doc_url").endswith(index_suffix) & F.col("loc").contains("auctions"))
+        .groupBy(F.col("seq").alias("index_seq"))
+        .agg(F.min_by("loc", "pos").alias("child_url"))
+    )
+
+
 def sitemap_index_urls(sitemaps: DataFrame, index_suffix: str = "sitemap_index.xml") -> DataFrame:
     """Auction URLs of the first auctions child of each sitemap-index fetch.
 
@@ -38,11 +47,7 @@ def sitemap_index_urls(sitemaps: DataFrame, index_suffix: str = "sitemap_index.x
     the child is joined to every fetch of that URL.
     """
     locs = sitemap_locs(sitemaps)
-    children = (
-        locs.filter(F.col("doc_url").endswith(index_suffix) & F.col("loc").contains("auctions"))
-        .groupBy(F.col("seq").alias("index_seq"))
-        .agg(F.min_by("loc", "pos").alias("child_url"))
-    )
+    children = _index_children(locs, index_suffix)
     child_locs = locs.filter(F.col("loc").contains("/auctions/")).select(
         F.col("seq").alias("child_seq"), F.col("doc_url").alias("child_url"), "pos",
         F.col("loc").alias("auction_url"),
@@ -50,6 +55,17 @@ def sitemap_index_urls(sitemaps: DataFrame, index_suffix: str = "sitemap_index.x
     return children.join(child_locs, "child_url").select("index_seq", "child_seq", "pos", "auction_url")
 
 
+def indexed_auction_urls(sitemaps: DataFrame, index_suffix: str = "sitemap_index.xml") -> DataFrame:
+    """Distinct auction URLs of all children that `sitemap_index_urls` follows.
+
+    However often an index or a child was fetched, fetches are never paired.
+    """
+    locs = sitemap_locs(sitemaps)
+    children = _index_children(locs, index_suffix).select(F.col("child_url").alias("doc_url")).distinct()
+    found = locs.filter(F.col("loc").contains("/auctions/")).join(children, "doc_url", "left_semi")
+    return found.select(F.col("loc").alias("auction_url")).distinct()
+
+
 def absolute_url(href: Column, base: str, when_prefix: str) -> Column:
     """Prefix `base` when the link starts with `when_prefix` (site B: '/')."""
     return F.when(href.startswith(when_prefix), F.concat(F.lit(base), href)).otherwise(href)

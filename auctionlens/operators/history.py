@@ -104,3 +104,8 @@ def validate_listings(store: str, history: DataFrame, as_of: dt.datetime) -> Dat
     return history.select(F.lit(store).alias("store"), "seq", "auction_url", rule.alias("rule")).filter(
         F.col("rule").isNotNull()
     )
+
+
+def passing_rows(history: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The rows of `history`, unchanged, that `validate_listings` did not quarantine."""
+    return history.join(quarantined.select("seq"), "seq", "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from auctionlens.functions.text import number_truncated, nullify
 from auctionlens.operators import discovery, extraction
 from auctionlens.operators.history import dedup_by_url
+from auctionlens.sources.workspace import materialize
 
 # Largest number of URLs attempted in one capped site B run.
 SITE_B_RUN_CAP = 300
@@ -89,7 +90,7 @@ def ingest_bat_legacy(history: DataFrame, sitemaps: DataFrame, pages: DataFrame,
 
 def site_b_candidates(sitemaps: DataFrame, index_pages: DataFrame) -> DataFrame:
     return discovery.discovery_fallback(
-        discovery.sitemap_index_urls(sitemaps), discovery.anchor_urls(index_pages)
+        discovery.indexed_auction_urls(sitemaps), discovery.anchor_urls(index_pages)
     )
 
 
@@ -112,12 +113,14 @@ def numbered_frontier(frontier: DataFrame, order: str, parts: int | None = None)
 
     The frontier is range-partitioned on `order`, so partition i holds a
     contiguous run of positions; each partition numbers its own rows and
-    adds the row count of the partitions before it.  The count table has one
-    row per partition, so it is broadcast.
+    adds the row count of the partitions before it.  The rows are written with
+    their partition once, because a second pass over the range partitioning
+    may draw other boundaries.  The count table has one row per partition, so
+    it is broadcast.
     """
     spark = frontier.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = frontier.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(frontier.repartitionByRange(parts, order).withColumn("_part", F.spark_partition_id()), "frontier")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

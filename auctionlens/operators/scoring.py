@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auctionlens.sources.workspace import materialize
+
 # Index weights, in the order they are summed.  They total 17.
 WEIGHTS = [
     ("z_views_numeric", 3.0),
@@ -157,8 +159,12 @@ def attach_social(panel: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def scored_panel(clean: DataFrame, rules: DataFrame) -> DataFrame:
-    """Panel with social estimates computed once per distinct model."""
-    panel = model_quarter_panel(clean)
+    """Panel with social estimates computed once per distinct model.
+
+    The panel is written before the estimates read its models, so the
+    listings are scanned and aggregated once.
+    """
+    panel = materialize(model_quarter_panel(clean), "panel")
     return attach_social(panel, social_estimates(panel, rules))
 
 

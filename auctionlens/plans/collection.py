@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auctionlens.operators import discovery, enrichment, extraction, history
 from auctionlens.plans.scoring import AS_OF
 from auctionlens.sources.tables import Tables
+from auctionlens.sources.workspace import fresh_folder
 
 
 def sitemap_urls(spark: SparkSession, base: str) -> DataFrame:
@@ -28,7 +29,7 @@ def anchor_urls(spark: SparkSession, base: str) -> DataFrame:
 
 def site_b_candidates(t: Tables) -> DataFrame:
     return discovery.discovery_fallback(
-        discovery.sitemap_index_urls(t.sitemaps), discovery.anchor_urls(t.index_pages)
+        discovery.indexed_auction_urls(t.sitemaps), discovery.anchor_urls(t.index_pages)
     )
 
 
@@ -105,11 +106,11 @@ def year_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_dedup_first(spark: SparkSession, base: str) -> DataFrame:
-    return history.keep_first(Tables(spark, base).cnb_listings).select("auction_url", "seq", "bids", "scraped_date")
+    return history.keep_first(Tables(spark, base).cnb_listings.select("auction_url", "seq", "bids", "scraped_date"))
 
 
 def history_dedup_last(spark: SparkSession, base: str) -> DataFrame:
-    return history.keep_last(Tables(spark, base).bat_listings).select("auction_url", "seq", "bids", "views", "error")
+    return history.keep_last(Tables(spark, base).bat_listings.select("auction_url", "seq", "bids", "views", "error"))
 
 
 def store_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -120,10 +121,13 @@ def store_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_listings(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return history.validate_listings("bat", t.bat_listings, AS_OF).unionByName(
-        history.validate_listings("cnb", t.cnb_listings, AS_OF)
-    )
+    """Write each history's quarantined and clean rows; return the quarantined ones."""
+    t, root = Tables(spark, base), fresh_folder(spark, "validated")
+    for store, rows in [("bat", t.bat_listings), ("cnb", t.cnb_listings)]:
+        history.validate_listings(store, rows, AS_OF).write.parquet(f"{root}/quarantined/store={store}")
+        bad = spark.read.parquet(f"{root}/quarantined/store={store}")
+        history.passing_rows(rows, bad).write.parquet(f"{root}/clean/{store}")
+    return spark.read.parquet(f"{root}/quarantined").select("store", "seq", "auction_url", "rule")
 
 
 def enrich_bat_listings(spark: SparkSession, base: str) -> DataFrame:

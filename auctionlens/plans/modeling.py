@@ -25,7 +25,8 @@ def labelled_listings(spark: SparkSession, base: str) -> DataFrame:
 def sale_outcome_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Held-out predictions of the sale-outcome model trained on the rest."""
     rows = labelled_listings(spark, base)
-    train, test = rows.randomSplit([1.0 - HELD_OUT, HELD_OUT], seed=SPLIT_SEED)
+    held_out = F.pmod(F.xxhash64("auction_url", F.lit(SPLIT_SEED)), F.lit(1000)) < round(1000 * HELD_OUT)
+    train, test = rows.where(~held_out), rows.where(held_out)
     model = classifier.train(train)
     return classifier.score(model, test).select(
         "data_source", "auction_url", "label", "prediction", "probability_sold"

@@ -105,12 +105,16 @@ def compact_history_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_listings_csv_job(spark: SparkSession, base: str) -> DataFrame:
-    """Export both histories as CSV; return site A's file read back as text."""
+    """Export both histories as CSV; return both files read back as text."""
     t = Tables(spark, base)
     root = fresh_folder(spark, "export")
-    csv_files.write_listings_csv(t.bat_listings, f"{root}/bat.csv")
-    csv_files.write_listings_csv(t.cnb_listings, f"{root}/cnb.csv")
-    return csv_files.read_csv_text(spark, f"{root}/bat.csv").select("seq", "auction_url", "model", "year", "views")
+    columns = ["seq", "auction_url", "model", "year", "views"]
+    parts = []
+    for tag, df in [("BAT", t.bat_listings), ("CNB", t.cnb_listings)]:
+        path = f"{root}/{tag.lower()}.csv"
+        csv_files.write_listings_csv(df, path)
+        parts.append(csv_files.read_csv_text(spark, path).select(F.lit(tag).alias("data_source"), *columns))
+    return parts[0].unionByName(parts[1])
 
 
 def load_history_or_empty_job(spark: SparkSession, base: str) -> DataFrame:

@@ -73,10 +73,19 @@ def attribute_labels(df: DataFrame) -> list[str]:
 
 
 def write_listings_csv(df: DataFrame, path: str) -> None:
-    """Write a history as headed CSV (no index column), all values as text."""
+    """Write a history as headed CSV (no index column), all values as text,
+    and read it back: a file that lost or changed a value raises."""
     flat = flatten_attributes(df, attribute_labels(df))
     text = flat.select(*[F.col(c).cast("string").alias(c) for c in flat.columns])
     text.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    if _content(text) != _content(read_csv_text(df.sparkSession, path)):
+        raise ValueError(f"{path} does not hold the rows written to it")
+
+
+def _content(df: DataFrame) -> tuple:
+    """Row count and order-free checksum of all values; null and '' differ."""
+    values = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*values).cast("decimal(38,0)"))).first())
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -102,8 +102,8 @@ def read_history(spark: SparkSession, location: str, schema: T.StructType) -> Da
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns with their declared types; absent ones
-    are null."""
+    """The declared columns with their declared types, absent ones null, then
+    all other stored columns as they are."""
     from pyspark.sql import functions as F
 
     cols = []
@@ -112,7 +112,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    declared = {f.name for f in schema.fields}
+    return df.select(*cols, *[c for c in df.columns if c not in declared])
 
 
 def load_first_existing(spark: SparkSession, locations: list[str]) -> DataFrame | None:
