@@ -122,6 +122,7 @@ def train(texts: list[np.ndarray], subwords: int, steps: int = 1_200, rate: floa
             first[name] += np.float32(0.1) * (grad - first[name])
             second[name] += np.float32(0.01) * (grad * grad - second[name])
             weights[name] -= np.float32(now / (1 - 0.9**step)) * first[name] / (np.sqrt(second[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+    weights["out_bias"][shares == 0] = -1e4
     return AttentionModel(weights, input_of, class_of, log_share)
 
 

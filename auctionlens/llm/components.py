@@ -23,7 +23,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) of every node that `links` names; component is its smallest reachable node.
+    """(node, component) of every linked node but the components themselves; component is its smallest reachable node.
 
     `links` has two bigint columns whose names don't matter; direction,
     repeats and self-links have no effect.  Stars are contracted in turns
