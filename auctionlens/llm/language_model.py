@@ -39,6 +39,8 @@ MAX_SAMPLE = 1_500
 RANGE_BITS = 8
 #: The attention model's part in a word's probability; word frequency has the rest.
 ATTENTION_PART = 0.7
+#: Text scored at a time; its arrays take tens of times as much memory.
+SLICE_BYTES = 5 << 20
 #: Stands for the end of a text among words, none of which is empty.
 END = b""
 
@@ -58,7 +60,7 @@ def word_subwords(words: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndar
     encoding = _subwords(ranks)
     parts = [encoding.encode_ordinary(" " + word.decode("utf-8", "replace")) if word else [encoding.n_vocab] for word in words]
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    return np.fromiter((x for part in parts for x in part), np.int64, int(lengths.sum())), lengths
+    return np.fromiter((x for part in parts for x in part), np.int32, int(lengths.sum())), lengths
 
 
 def text_subwords(texts: list[bytes], ranks: bytes) -> list[np.ndarray]:
@@ -86,7 +88,7 @@ def _score_slices(docs: DataFrame, model: AttentionModel, ranks: bytes) -> DataF
         model, ranks = shared.value
         scorer = Scorer(model)
         first = TaskContext.get().partitionId() << 32
-        for number, part in enumerate(slices(batches, "text")):
+        for number, part in enumerate(slices(batches, "text", SLICE_BYTES)):
             index = index_words(utf8(part["text"]), lower=True, end=END)
             subwords, sizes = word_subwords(index.words, ranks)
             starts = np.cumsum(sizes) - sizes
