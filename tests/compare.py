@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "bat_listings", "cnb_listings", "listing_pages", "sitemaps", "index_pages", "social_rules",
+    "bat_listings", "cnb_listings", "live_auctions", "listing_pages", "sitemaps", "index_pages", "social_rules",
     "make_origins",
 ]
 
