@@ -27,10 +27,12 @@ def publish_results(spark: SparkSession, results: DataFrame, root: str, as_of: d
     version read back, so it is written only after the stamped write
     succeeded and always equals it.  Returns the latest copy read back.
     """
+    return refresh_latest(results, VersionedTable(spark, f"{root}/results"), VersionedTable(spark, f"{root}/latest"), as_of)
+
+
+def refresh_latest(results: DataFrame, stamped: VersionedTable, latest: VersionedTable, as_of: dt.datetime) -> DataFrame:
     stamp = stamp_of(as_of)
-    stamped = VersionedTable(spark, f"{root}/results")
     stamped.write(results, stamp)
-    latest = VersionedTable(spark, f"{root}/latest")
     latest.write(stamped.read(stamp), stamp)
     return latest.read()
 
@@ -61,6 +63,27 @@ def score_and_publish(spark: SparkSession, bat_location: str, cnb_location: str,
     return published.orderBy(F.desc("quarter"), F.desc("MII_Index"), F.asc("model"))
 
 
+def score_csv_files(spark: SparkSession, places: dict[str, list[str]], rules: DataFrame, root: str,
+                    as_of: dt.datetime) -> DataFrame | None:
+    """Score listings kept as headed CSV files and save the market index as CSV.
+
+    `places` names, per source tag, the locations to try in order.  Results are
+    written as a stamped CSV version, then copied to the latest one.  Returns
+    the latest copy, or None when there is nothing to score (then nothing is
+    written).
+    """
+    found = [(tag, csv_files.load_listings(spark, locations)) for tag, locations in places.items()]
+    sources = [(tag, df) for tag, df in found if df is not None]
+    if not sources:
+        return None
+    clean = clean_listings(union_sources(sources), as_of)
+    if clean.isEmpty():
+        return None
+    results = score_clean(clean, rules, as_of)
+    stamped, latest = (csv_files.CsvVersions(spark, f"{root}/{name}", results.schema) for name in ("results", "latest"))
+    return refresh_latest(results, stamped, latest, as_of)
+
+
 # ---- jobs over a folder of stored tables -------------------------------------------------
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auctionlens.functions.text import nullify
-from auctionlens.sources.store import path_exists
+from auctionlens.sources.store import VersionedTable, data_files, first_line, path_exists
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -89,10 +89,39 @@ def _content(df: DataFrame) -> tuple:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV location with every column as text, exactly."""
-    header = spark.read.options(**READ_OPTIONS).csv(path).columns
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    """Read a file, or all files below a folder, with every column as text, exactly.
+
+    Cells belong to columns by the header of their own file.  Files with the
+    same header share one scan; a column that a file lacks is null for its rows.
+    """
+    layouts: dict[str, list[str]] = {}
+    for file in data_files(spark, path):
+        header = first_line(spark, file)
+        if header:
+            layouts.setdefault(header, []).append(file)
+    out = None
+    for files in layouts.values():
+        names = spark.read.options(**READ_OPTIONS).csv(files[0]).columns
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+        part = spark.read.options(**READ_OPTIONS, enforceSchema="false").schema(schema).csv(files)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return spark.createDataFrame([], T.StructType()) if out is None else out
+
+
+class CsvVersions(VersionedTable):
+    """Versions kept as headed CSV, read back with the types of `schema`."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        super().__init__(spark, root)
+        self.schema = schema
+
+    def load(self, path: str) -> DataFrame:
+        text = read_csv_text(self.spark, path)
+        return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+
+    def save(self, df: DataFrame, path: str) -> None:
+        df.select(*[F.col(f.name).cast("string") for f in self.schema.fields]).write.mode("overwrite").options(
+            **WRITE_OPTIONS).csv(path)
 
 
 def read_listings_csv(spark: SparkSession, path: str, tag: str | None = None) -> DataFrame:
@@ -112,3 +141,17 @@ def read_layouts(spark: SparkSession, locations: list[tuple[str, str]]) -> DataF
         part = read_listings_csv(spark, path, tag)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
+
+
+def load_listings(spark: SparkSession, locations: list[str]) -> DataFrame | None:
+    """Listings from the first location that exists, None when none does or it
+    holds no file.  Files that cannot be read raise.
+
+    `seq` orders the listings; files without it are taken in stored order.
+    """
+    for path in locations:
+        if path_exists(spark, path):
+            df = read_listings_csv(spark, path)
+            order = F.col("seq").cast("long") if "seq" in df.columns else F.monotonically_increasing_id()
+            return df.withColumn("seq", order) if df.columns else None
+    return None

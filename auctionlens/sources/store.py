@@ -35,6 +35,28 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All files at or below `path`, in name order, markers and hidden files left out."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not str(file.getName()).startswith(("_", ".")):
+            found.append(str(file.toString()))
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, empty for an empty file."""
+    fs, p = _fs(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,7 +86,13 @@ class VersionedTable:
         stamp = stamp or self.current()
         if stamp is None:
             return None
-        return self.spark.read.parquet(self.version_path(stamp))
+        return self.load(self.version_path(stamp))
+
+    def load(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+    def save(self, df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").parquet(path)
 
     def write(self, df: DataFrame, stamp: str) -> str:
         """Write `df` as version `stamp` unless that version is complete.
@@ -73,7 +101,7 @@ class VersionedTable:
         visible to readers) is replaced.
         """
         if not self.is_complete(stamp):
-            df.write.mode("overwrite").parquet(self.version_path(stamp))
+            self.save(df, self.version_path(stamp))
         return stamp
 
 

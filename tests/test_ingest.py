@@ -1,12 +1,17 @@
 """Collection runs and rescoring on the small stored tables."""
 
+import datetime as dt
+import tempfile
+
 from pyspark.sql import functions as F
 
 from auctionlens.operators import ingest
 from auctionlens.operators.cleaning import clean_listings, union_sources
 from auctionlens.operators.history import keep_first, keep_last
 from auctionlens.operators.scoring import market_index, rescore, scored_panel
+from auctionlens.plans.ingest import collect_and_score
 from auctionlens.plans.scoring import AS_OF
+from auctionlens.sources.store import VersionedTable
 from auctionlens.sources.tables import Tables
 
 
@@ -66,3 +71,17 @@ def test_dedup_rules(spark):
                                "seq bigint, auction_url string, v string")
     assert sorted(r.v for r in keep_first(df).collect()) == ["a", "c"]
     assert sorted(r.v for r in keep_last(df).collect()) == ["b", "d"]
+
+
+def test_full_run_collects_scores_and_repeats_without_change(spark, small):
+    t, root = Tables(spark, small), tempfile.mkdtemp(prefix="auctionlens-run-")
+    first = collect_and_score(spark, t, root, AS_OF)
+    bat, cnb = (VersionedTable(spark, f"{root}/{name}") for name in ("bat_listings", "cnb_listings"))
+    full = market_index(scored_panel(clean_listings(union_sources([("BAT", bat.read()), ("CNB", cnb.read())]), AS_OF), t.social_rules), AS_OF)
+    columns = ["model", "quarter", "total_auctions", "Quarter_Rank"]
+    assert first.count() == full.count() and first.select(*columns).exceptAll(full.select(*columns)).count() == 0
+    assert bat.read().count() > t.bat_listings.count() and cnb.read().count() > t.cnb_listings.count()
+    assert first.where("index_change is null").count() > 0
+    second = collect_and_score(spark, t, root, AS_OF + dt.timedelta(days=1))
+    assert len(bat.versions()) == len(cnb.versions()) == 1
+    assert second.where("index_change is null or abs(index_change) > 1e-9").count() == 0

@@ -6,9 +6,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from auctionlens.plans import publishing
+from auctionlens.plans.scoring import AS_OF, scored
 from auctionlens.sources import csv_files
 from auctionlens.sources.store import VersionedTable, load_first_existing, read_history
-from auctionlens.sources.tables import CNB_SCHEMA
+from auctionlens.sources.tables import CNB_SCHEMA, Tables
 
 
 def scratch():
@@ -69,3 +71,32 @@ def test_csv_layouts_match_by_header(spark):
     both = csv_files.read_layouts(spark, [("A", f"{base}/a.csv"), ("B", f"{base}/b.csv"), ("C", f"{base}/none")])
     got = sorted((r["data_source"], r["model"], r["year"]) for r in both.collect())
     assert got == [("A", "m1", "2001"), ("B", "m2", "2002")]
+
+
+def test_files_of_one_folder_match_by_their_own_header(spark):
+    base = scratch()
+    os.makedirs(f"{base}/in/deep")
+    # Made-up cells: a comma, a quote, a line break, and a column that one file lacks.
+    with open(f"{base}/in/a.csv", "w", encoding="utf-8") as f:
+        f.write('seq,model,year\n1,"Škoda, ""8""\nlong",2001\n')
+    with open(f"{base}/in/deep/b.csv", "w", encoding="utf-8") as f:
+        f.write("model,seq\nm2,2\n")
+    rows = csv_files.load_listings(spark, [f"{base}/none", f"{base}/in"]).orderBy("seq").collect()
+    assert [(r["seq"], r["model"], r["year"]) for r in rows] == [(1, 'Škoda, "8"\nlong', "2001"), (2, "m2", None)]
+    os.makedirs(f"{base}/empty")
+    assert csv_files.load_listings(spark, [f"{base}/empty", f"{base}/in"]) is None
+
+
+def test_index_from_csv_equals_index_from_tables(spark, small):
+    t, root = Tables(spark, small), scratch()
+    csv_files.write_listings_csv(t.bat_listings.drop("attributes"), f"{root}/second/bat")
+    csv_files.write_listings_csv(t.cnb_listings, f"{root}/first/cnb")
+    places = {tag: [f"{root}/{place}/{tag.lower()}" for place in ("first", "second")] for tag in ("BAT", "CNB")}
+    got = publishing.score_csv_files(spark, places, t.social_rules, f"{root}/out", AS_OF)
+    want = scored(spark, small)
+    assert got.schema.names == want.schema.names
+    columns = ["model", "quarter", "make", "year", "total_auctions", "Quarter_Rank", F.round("MII_Index", 8), "calculation_date"]
+    assert got.select(*columns).exceptAll(want.select(*columns)).count() == 0 and got.count() == want.count()
+    assert os.path.exists(f"{root}/out/results/v_20250630_0000/_SUCCESS")
+    assert publishing.score_csv_files(spark, {"BAT": [f"{root}/none"]}, t.social_rules, f"{root}/no", AS_OF) is None
+    assert not os.path.exists(f"{root}/no")
