@@ -155,5 +155,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows of `docs`, all columns, whose text scores at least 0.7."""
+    """The rows of `docs`, all columns, whose text scores at least 0.7; all rows if the model has learned nothing."""
+    if not model.weights.any() and not model.bias:
+        return docs
     return docs.where(quality_score(docs["text"], docs.sparkSession, model) >= GOOD_FROM)
