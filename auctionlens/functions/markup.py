@@ -45,10 +45,14 @@ def without_noise(html) -> Column:
     )
 
 
+def plain_text(fragment) -> Column:
+    """Visible text of an HTML fragment: tags stripped, entities decoded, trimmed."""
+    return utrim(decode_entities(strip_tags(col_of(fragment))))
+
+
 def text_of(fragment) -> Column:
-    """Visible text of an HTML fragment: tags stripped, entities decoded,
-    trimmed; null when nothing is left."""
-    t = utrim(decode_entities(strip_tags(col_of(fragment))))
+    """Visible text of an HTML fragment; null when nothing is left."""
+    t = plain_text(fragment)
     return F.when(F.length(t) > 0, t)
 
 

@@ -27,6 +27,7 @@ from auctionlens.functions.markup import (
     first_group,
     inner,
     open_tag,
+    plain_text,
     strip_tags,
     text_of,
     without_noise,
@@ -218,12 +219,6 @@ def _first_markup(html: Column, patterns: list[str]) -> Column:
     return F.coalesce(*[_blank_null(F.replace(first_group(html, p), F.lit(","), F.lit(""))) for p in patterns])
 
 
-def _price_legacy(doc: Column) -> Column:
-    nested = field_text(inner(doc, "div", ("current-bid",)), classes=("bid-value",))
-    candidates = [nested] + [field_text(doc, classes=(c,)) for c in LEGACY_PRICE_CLASSES]
-    return F.coalesce(*[F.when(c.contains("$"), c) for c in candidates])
-
-
 def keyword_sale_type(status: Column) -> Column:
     s = F.lower(status)
     return F.when(s.contains("sold"), "sold").when(s.contains("reserve"), "reserve not met").otherwise(s)
@@ -247,22 +242,34 @@ def extract_bat_legacy(pages: DataFrame, origins: DataFrame, keep_failed: bool =
     wanted = F.col("source") == "bat_legacy"
     if not keep_failed:
         wanted = wanted & F.col("error").isNull()
-    staged = pages.filter(wanted).withColumn("doc", without_noise(raw))
     doc = F.col("doc")
-    staged = staged.select(
-        "seq", "error", "fetched_at", F.col("url").alias("auction_url"),
-        field_text(doc, "h1").alias("model"),
-        field_text(doc, classes=("stats-list",)).alias("stats"),
-        field_text(doc, classes=("time-ended",)).alias("ended"),
-        field_text(doc, classes=("sale-status",)).alias("status"),
-        _first_markup(raw, LEGACY_VIEW_MARKUP).alias("markup_views"),
-        _price_legacy(doc).alias("sale_amount"),
-        F.coalesce(*[_blank_null(utrim(decode_entities(first_group(raw, p)))) for p in LEGACY_LOCATION_MARKUP]).alias(
-            "location"
-        ),
-        _seller_legacy(raw).alias("seller_type"),
-        field_text(doc, classes=("category-tag",)).alias("category"),
+    nested_bid = inner(F.col("bid_box"), classes=("bid-value",))
+    fragments = {
+        "model": inner(doc, "h1"),
+        "stats": inner(doc, classes=("stats-list",)),
+        "ended": inner(doc, classes=("time-ended",)),
+        "status": inner(doc, classes=("sale-status",)),
+        "category": inner(doc, classes=("category-tag",)),
+        **{f"price_{i}": inner(doc, classes=(c,)) for i, c in enumerate(LEGACY_PRICE_CLASSES, 1)},
+    }
+    prices = [f"price_{i}" for i in range(len(LEGACY_PRICE_CLASSES) + 1)]
+    staged = (
+        pages.filter(wanted)
+        .select(
+            "seq", "error", "fetched_at", F.col("url").alias("auction_url"), without_noise(raw).alias("doc"),
+            _first_markup(raw, LEGACY_VIEW_MARKUP).alias("markup_views"),
+            F.coalesce(*[_blank_null(utrim(decode_entities(first_group(raw, p)))) for p in LEGACY_LOCATION_MARKUP]).alias("location"),
+            _seller_legacy(raw).alias("seller_type"),
+        )
+        .withColumns({"bid_box": inner(doc, "div", ("current-bid",)), **fragments})
+        .withColumn("price_0", nested_bid)
+        .drop("doc", "bid_box")
     )
+    texts = [*[c for c in fragments if c not in prices], *prices]
+    staged = staged.withColumns({c: plain_text(F.col(c)) for c in texts})
+    staged = staged.withColumns({c: _blank_null(F.col(c)) for c in texts})
+    price = F.coalesce(*[F.when(F.col(c).contains("$"), F.col(c)) for c in prices])
+    staged = staged.withColumn("sale_amount", price).drop(*prices)
     model, stats = F.col("model"), F.col("stats")
     staged = staged.withColumn("year", _blank_null(F.regexp_extract(model, YEAR_WORD, 1)))
     records = staged.select(
