@@ -2,66 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from auctionlens.operators import extraction, ingest
 from auctionlens.sources.store import VersionedTable
 
 
-def accepted_pages(pages: DataFrame, origins: DataFrame) -> DataFrame:
-    """Pages whose record would be stored: fetched without error and, per
-    collector, finished and carrying enough data."""
-    bat = extraction.extract_bat(pages).filter(F.col("error").isNull()).select("seq")
-    legacy = ingest.legacy_accepted(extraction.extract_bat_legacy(pages, origins)).select("seq")
-    cnb = ingest.cnb_accepted(extraction.extract_cnb(pages)).select("seq")
-    ok = bat.unionByName(legacy).unionByName(cnb)
-    return pages.join(ok, "seq", "left_semi")
+NEW_URL = "url string, seq long, source string, fetched_at timestamp_ntz"
+
+
+def accepted_pages(pages: DataFrame, stored_urls: DataFrame, origins: DataFrame) -> DataFrame:
+    """(url, seq, source, fetched_at) of pages whose record would be new: fetched
+    without error, finished, carrying enough data, and at neither site stored yet.
+    No page is joined with another, so `pages` may be a stream."""
+    outcomes = ingest.page_outcomes(pages, stored_urls, stored_urls, origins)
+    return outcomes.where("outcome = 'accepted'").select("url", "seq", "source", F.col("fetched_at").cast("timestamp_ntz"))
+
+
+def _first_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The URL's earliest page of the first micro-batch that has it; nothing later."""
+    if state.exists:
+        return
+    firsts = [rows.nsmallest(1, "seq") for rows in batches if len(rows)]
+    state.update((True,))
+    yield pd.concat(firsts).nsmallest(1, "seq")
 
 
-def stream_new_urls(pages: DataFrame, stored_urls: DataFrame, origins: DataFrame, root: str,
+def stream_new_urls(pages: DataFrame, stored_urls: DataFrame, origins: DataFrame, out_path: str,
                     checkpoint: str) -> None:
     """Emit each accepted URL the first time it is seen, across restarts.
 
-    The emitted table is the durable memory of seen URLs: each micro-batch
-    keeps its earliest page per URL, drops URLs already stored or emitted,
-    and writes the rest as one version named by the batch id.  The stream
-    checkpoint records which batches are done; a replayed batch finds its
-    version complete and writes nothing.
+    Seen URLs are kept as keyed state in the checkpoint, one flag per URL, so a
+    micro-batch reads nothing that was emitted before; the file sink's commit
+    log makes every row land exactly once.
     """
-    spark = pages.sparkSession
-    emitted = VersionedTable(spark, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stamp = f"{batch_id:012d}"
-        if emitted.is_complete(stamp):
-            return
-        first = (
-            accepted_pages(batch, origins)
-            .groupBy("url")
-            .agg(F.min(F.struct("seq", "source", "fetched_at")).alias("f"))
-            .select("url", "f.seq", "f.source", F.col("f.fetched_at").cast("timestamp_ntz").alias("fetched_at"))
-        )
-        fresh = first.join(stored_urls.select(F.col("auction_url").alias("url")), "url", "left_anti")
-        done = [emitted.version_path(v) for v in emitted.versions()]
-        if done:
-            fresh = fresh.join(spark.read.parquet(*done).select("url"), "url", "left_anti")
-        if not fresh.isEmpty():
-            emitted.write(fresh, stamp)
-
+    seen_first = accepted_pages(pages, stored_urls, origins).groupBy("url").applyInPandasWithState(
+        _first_time, NEW_URL, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
     (
-        pages.writeStream.foreachBatch(handle)
+        seen_first.writeStream.format("parquet")
+        .option("path", out_path)
         .option("checkpointLocation", checkpoint)
+        .outputMode("append")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
 
 
-def read_emitted(spark: SparkSession, root: str) -> DataFrame | None:
-    table = VersionedTable(spark, root)
-    paths = [table.version_path(v) for v in table.versions()]
-    return spark.read.parquet(*paths) if paths else None
+def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(NEW_URL).parquet(out_path)
 
 
 def stream_fetch_errors(pages: DataFrame, out_path: str, checkpoint: str) -> None:
