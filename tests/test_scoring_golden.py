@@ -99,3 +99,25 @@ def test_compat_quarters(tables):
     # Site A rows have no collection time: they all fall in 'NaT', which sorts last.
     assert any(q == "NaT" for _, q in r)
     assert max(q for _, q in r) == "NaT"
+
+
+def test_weights_scores_and_momentum_by_hand(spark):
+    """In each quarter one metric is 1, 2 and 3 for models A, B and C (z-scores -1, 0 and 1), all
+    others are equal (0).  In the last, views rise while bids fall: A has (-3 + 4) / 17."""
+    weights = {"views_numeric": 3, "bids_numeric": 4, "sale_amount_numeric": 3.5, "comments_numeric": 1.5,
+               "total_auctions": 2, "instagram_mentions": 2, "car_age": 1}
+    same = dict.fromkeys(weights, 5)
+    rows = [{**same, metric: i + 1, "model": model, "quarter": f"201{number}Q1"}
+            for number, metric in enumerate(weights) for i, model in enumerate("ABC")]
+    rows += [{**same, "views_numeric": i + 1, "bids_numeric": 30 - 10 * i, "model": model, "quarter": "2020Q1"} for i, model in enumerate("ABC")]
+    panel = spark.createDataFrame(rows).withColumns({"year": F.lit(2000), "make": F.lit("made up")})
+    got = {(r["quarter"], r["model"]): r for r in market_index(panel, AS_OF).collect()}
+    for number, (metric, weight) in enumerate(weights.items()):
+        a, b, c = (got[f"201{number}Q1", model] for model in "ABC")
+        assert [x[f"z_{metric}"] for x in (a, b, c)] == pytest.approx([-1, 0, 1])
+        assert [x["MII_Score"] for x in (a, b, c)] == pytest.approx([-weight / 17, 0, weight / 17])
+        assert [x["MII_Index"] for x in (a, b, c)] == pytest.approx([0, 50, 100])
+        assert [x["Quarter_Rank"] for x in (a, b, c)] == [3, 2, 1]
+    last = [got["2020Q1", model] for model in "ABC"]
+    assert [x["MII_Score"] for x in last] == pytest.approx([1 / 17, 0, -1 / 17])
+    assert [x["MII_Momentum"] for x in last] == pytest.approx([100, 0, -100])
