@@ -93,17 +93,27 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
 def overlap(doc: np.ndarray, item: np.ndarray, doc_place: np.ndarray, doc_length: np.ndarray, item_place: np.ndarray, item_length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words before the window's start, words from there on, agreeing words) of the best overlap around each pair of windows.
 
-    Rows of `doc` and `item` are the words around.  To each side the overlap
-    goes on as long as agreeing words outweigh others, of which one counts as four.
+    Rows of `doc` and `item` are the words around.  The overlap is the longest
+    span around the start in which at least `MIN_SHARE` of the words agree.  It
+    begins and ends with an agreeing word or where the item does, so unrelated
+    words beside a short match do not make it longer.
     """
     offsets = np.arange(-AROUND, AROUND)
     inside = (offsets >= -np.minimum(doc_place, item_place)[:, None]) & (offsets < np.minimum(doc_length - doc_place, item_length - item_place)[:, None])
     same = (doc == item) & inside
-    value = np.where(same, 1, np.where(inside, -4, -1000))
-    ahead = np.cumsum(value[:, AROUND:], axis=1)
-    behind = np.cumsum(value[:, :AROUND][:, ::-1], axis=1)
-    after = np.where(ahead.max(axis=1) > 0, ahead.argmax(axis=1) + 1, 0)
-    before = np.where(behind.max(axis=1) > 0, behind.argmax(axis=1) + 1, 0)
+    edge = same | inside & ((offsets == -item_place[:, None]) | (offsets == (item_length - item_place - 1)[:, None]))
+    # Agreeing words less the share that the span's length asks for; a word outside either text rules a span out.
+    value = np.where(same, 1 - MIN_SHARE, np.where(inside, -MIN_SHARE, -1000))
+    ahead = np.where(edge[:, AROUND:], np.cumsum(value[:, AROUND:], axis=1), -1000)
+    behind = np.where(edge[:, :AROUND], np.cumsum(value[:, :AROUND][:, ::-1], axis=1)[:, ::-1], -1000)[:, ::-1]
+    # The most that a span of at least so many words ahead can have: it falls, so counting finds the longest.
+    best_ahead = np.maximum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1]
+    before, after = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)
+    for words in range(AROUND + 1):
+        own = behind[:, words - 1] if words else np.zeros(len(doc))
+        reach = (best_ahead + own[:, None] >= -1e-9).sum(axis=1)
+        longer = (reach > 0) & (words + reach > before + after)
+        before[longer], after[longer] = words, reach[longer]
     span = (offsets >= -before[:, None]) & (offsets < after[:, None])
     return before, after, (same & span).sum(axis=1)
 
@@ -118,7 +128,7 @@ def _verified(pairs: DataFrame) -> DataFrame:
             doc, item = (np.frombuffer(b"".join(batch[x].to_pylist()), np.uint32).reshape(-1, 2 * AROUND) for x in ("words", "item_words"))
             place, length, item_place, item_length = (np.asarray(batch[x]).astype(np.int64) for x in ("place", "length", "item_place", "item_length"))
             before, after, agreeing = overlap(doc, item, place, length, item_place, item_length)
-            good = (before + after >= np.minimum(MIN_WORDS, item_length)) & (agreeing >= MIN_SHARE * (before + after))
+            good = (before + after >= np.minimum(MIN_WORDS, item_length)) & (agreeing >= MIN_SHARE * (before + after) - 1e-9)
             yield pa.record_batch([batch["id"], batch["item_id"], pa.array(place - before), pa.array(place + after)], ["doc_id", "item_id", "first_word", "end_word"]).filter(pa.array(good))
 
     return pairs.mapInArrow(verify, "doc_id bigint, item_id bigint, first_word bigint, end_word bigint")

@@ -103,6 +103,20 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontamination.keep_clean(docs, benchmark.limit(0)).count() == 6
 
 
+def test_copies_with_a_fifth_of_the_words_replaced_are_found(spark):
+    """Words and copies are made up for the test."""
+    words = [f"w{i}" for i in range(1000)]
+    replaced = [(15, {12}), (15, {11}), (15, {10}), (13, {12}), (15, {0, 13, 14}), *((n, set(range(4, n, 5))) for n in (20, 38, 59))]
+    items = [(i, [f"i{i}x{j}" for j in range(n)]) for i, (n, _) in enumerate(replaced)]
+    copies = [words[:50] + ["other" if j in replaced[i][1] else w for j, w in enumerate(item)] + words[50:90] for i, item in items]
+    # Eleven words in a row from the middle of an item are too few, whatever stands beside them.
+    copies.append(words[:50] + items[-1][1][20:31] + words[50:90])
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(copies)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(i, i) for i, _ in items}
+
+
 def test_shards_are_even_and_moves_are_few(spark):
     docs = spark.range(1003).selectExpr("id as doc_id", "cast(null as string) as text")
 
