@@ -29,6 +29,8 @@ from auctionlens.sources.tables import read_table
 from auctionlens.sources.workspace import materialize
 
 MAX_SAMPLE = 2_000
+#: Documents of each language that are learned from at any rate, as far as there are as many.
+EACH_LANGUAGE = 100
 #: Overlapping n-grams say the same thing several times, so each has this part of its weight.
 TEXT_WEIGHT = 0.1
 #: Rows' worth of weight that the wider level has in a narrower one's smoothed shares.
@@ -58,8 +60,16 @@ def train(texts: list[bytes], languages: list[str]) -> TextModel:
 
 
 def fit(docs: DataFrame, max_sample: int = MAX_SAMPLE) -> TextModel:
-    """Learn from at most `max_sample` documents with a known lang, picked by a hash of their id."""
-    picked = docs.where("doc_id is not null and lang is not null").groupBy("doc_id").agg(F.min("lang").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample)
+    """Learn every lang that documents have, from `max_sample` of them and about `EACH_LANGUAGE` of each lang.
+
+    Documents are picked by a hash of their id.  A language with few documents
+    has all of them picked, so none is missing, however large the corpus.
+    """
+    labels = docs.where("doc_id is not null and lang is not null").groupBy("doc_id").agg(F.min("lang").alias("label"))
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    each = labels.join(F.broadcast(sizes), "label").where(place * F.col("size") <= EACH_LANGUAGE).select("doc_id", "label")
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample).union(each).distinct()
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label")).collect()
     return train([(row.text or "").encode() for row in sorted(rows)], [row.label for row in sorted(rows)])
 

@@ -64,6 +64,13 @@ def test_markup_decides_where_text_says_nothing(spark):
     assert len(found) == 62 and found[90] == "fr" and found[0] == "fr" and found[30] == "en" and found[91] in ("en", "fr")
 
 
+def test_a_rare_language_is_known(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 1000 = 7, 'fr', 'en') as lang", "if(id % 1000 = 7, 'rouge vert', 'red green') as text")
+    model = language_id.fit(docs, max_sample=20)
+    assert model.languages == ["en", "fr"]
+    assert language_id.text_evidence([b"vert rouge", b"green red"], model).argmax(axis=1).tolist() == [1, 0]
+
+
 def test_attention_model_is_a_distribution_and_learns():
     pick = np.random.default_rng(3)
     texts = [np.concatenate([np.tile(pick.permutation(4), 12), [5]]) for _ in range(60)]
