@@ -5,10 +5,15 @@ distance; the result and the position's own subword give a hidden layer, which
 predicts the next subword.  The softmax has the most frequent subwords and one
 class for all the rest, divided by smoothed frequency, so every sequence of
 subwords has a probability.
+
+Texts can be spread over many tasks: training goes in rounds.  In each, every
+task improves the same weights on its own windows, and the results' average
+starts the next round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +25,10 @@ CLASSES = 255
 INPUTS = 2047
 WIDTH, HEAD, HIDDEN = 32, 16, 32
 BATCH = 128
+ROUNDS = 12
+#: Windows that a model is trained on at least; those of a small corpus come up several times.
+LEAST_WINDOWS = 1_200 * BATCH
+RATE = 0.01
 HIGHEST = np.float32(80)
 
 
@@ -97,33 +106,88 @@ def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray
     return out | {"context": seen.reshape(rows, -1).T @ to_hidden, "hidden_bias": to_hidden.sum(axis=0), "out": flat.T @ error, "out_bias": error.sum(axis=0)}
 
 
-def train(texts: list[np.ndarray], subwords: int, steps: int = 1_200, rate: float = 0.01, seed: int = 7) -> AttentionModel:
-    """Fit a model on sequences of ids below `subwords`, each ending in the end id, `subwords` - 1.
+class Progress(NamedTuple):
+    """Weights in training with Adam's running means, from `windows` windows and after `steps` steps."""
 
-    Adam on random windows, with a falling rate.  Without texts, all that the
-    model knows is an even distribution.
-    """
-    random = np.random.default_rng(seed)
-    flat = np.concatenate([np.empty(0, np.int64), *texts])
-    counts = np.bincount(flat, minlength=subwords)
+    weights: dict[str, np.ndarray]
+    first: dict[str, np.ndarray]
+    second: dict[str, np.ndarray]
+    steps: float
+    windows: int
+
+
+def untrained(counts: np.ndarray, seed: int = 7) -> AttentionModel:
+    """A model that knows how often each subword occurs, and nothing of contexts."""
     input_of, class_of = _numbered(counts, INPUTS), _numbered(counts, CLASSES)
     class_counts = np.bincount(class_of, weights=counts, minlength=CLASSES + 1)
     smooth = counts + 0.5
     shares = np.bincount(class_of, weights=smooth, minlength=CLASSES + 1)
-    log_share = np.log(smooth / shares[class_of])
-    weights = _initial(random, class_counts)
-    first, second = ({name: np.zeros_like(x) for name, x in weights.items()} for _ in range(2))
-    inputs = input_of[np.concatenate([[subwords - 1], flat[:-1]])] if len(flat) else flat
-    classes = class_of[flat]
-    for step in range(1, steps + 1 if len(flat) > WINDOW else 1):
-        at = random.integers(0, len(flat) - WINDOW, BATCH)[:, None] + np.arange(WINDOW)
-        now = rate * (1 - step / (steps + 1)) * min(1, step / 100)
-        for name, grad in _gradients(weights, inputs[at], classes[at]).items():
-            first[name] += np.float32(0.1) * (grad - first[name])
-            second[name] += np.float32(0.01) * (grad * grad - second[name])
-            weights[name] -= np.float32(now / (1 - 0.9**step)) * first[name] / (np.sqrt(second[name] / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+    weights = _initial(np.random.default_rng(seed), class_counts)
     weights["out_bias"][shares == 0] = -1e4
-    return AttentionModel(weights, input_of, class_of, log_share)
+    return AttentionModel(weights, input_of, class_of, np.log(smooth / shares[class_of]))
+
+
+def beginning(model: AttentionModel) -> Progress:
+    first, second = ({name: np.zeros_like(x) for name, x in model.weights.items()} for _ in range(2))
+    return Progress(model.weights, first, second, 0, 0)
+
+
+def average(parts: Iterable[Progress]) -> Progress | None:
+    """The mean of what tasks learned, by their windows; None without any."""
+    total, windows = None, 0
+    for part in parts:
+        if total is None:
+            total, windows = part, part.windows
+            continue
+        windows += part.windows
+        share = np.float32(part.windows / windows)
+        own, other = total[:3], part[:3]
+        mixed = [{name: x + share * (b[name] - x) for name, x in a.items()} for a, b in zip(own, other)]
+        total = Progress(*mixed, total.steps + float(share) * (part.steps - total.steps), windows)
+    return total
+
+
+def improve(progress: Progress, model: AttentionModel, texts: Iterable[np.ndarray], number: int, passes: float = 1) -> Progress:
+    """Round `number` of `ROUNDS`: Adam on this round's part of the windows of `texts`, with a rate that falls over all rounds.
+
+    Each of `texts` holds the subwords of one or more whole texts in a row.
+    After all rounds every window has come up `passes` times.
+    """
+    weights, first, second = ({name: x.copy() for name, x in part.items()} for part in progress[:3])
+    steps, done = progress.steps, 0
+    for ids in texts:
+        count = -(-len(ids) // WINDOW)
+        start, end = (int(count * passes * x / ROUNDS) for x in (number, number + 1))
+        if end <= start:
+            continue
+        order = np.random.default_rng(count).permutation(count)
+        turns = np.arange(start, end)
+        # Later passes cut the windows elsewhere; the last window goes on at the beginning.
+        places = order[turns % count] * WINDOW + turns // count * 11
+        batches = np.array_split(places, -(-len(places) // BATCH))
+        for i, some in enumerate(batches):
+            at = (some[:, None] + np.arange(WINDOW)) % len(ids)
+            steps += 1
+            now = RATE * (1 - (number + i / len(batches)) / ROUNDS) * min(1, steps / 100)
+            for name, grad in _gradients(weights, model.input_of[ids[at - 1]], model.class_of[ids[at]]).items():
+                first[name] += np.float32(0.1) * (grad - first[name])
+                second[name] += np.float32(0.01) * (grad * grad - second[name])
+                weights[name] -= np.float32(now / (1 - 0.9**steps)) * first[name] / (np.sqrt(second[name] / np.float32(1 - 0.99**steps)) + np.float32(1e-8))
+        done += len(places)
+    return Progress(weights, first, second, steps, done)
+
+
+def train(counts: np.ndarray, run_round: Callable[[Progress, AttentionModel, int], Progress | None]) -> AttentionModel:
+    """Fit a model on texts in which subwords occur `counts` times; the last subword is the end of a text.
+
+    `run_round` gives the average of what `improve` makes of all texts in one
+    round.  Without texts, all that the model knows is an even distribution.
+    """
+    model = untrained(counts)
+    progress = beginning(model)
+    for number in range(ROUNDS if counts.any() else 0):
+        progress = run_round(progress, model, number) or progress
+    return model._replace(weights=progress.weights)
 
 
 class Scorer:

@@ -1,7 +1,8 @@
 """Scores of whole documents under a language model, beside a word-frequency baseline.
 
-The model is `attention`, trained on a bounded sample of the documents that
-may be learned from, on the ids of a public subword vocabulary.  A text is its
+The model is `attention`, trained on all documents that may be learned from, on
+the ids of a public subword vocabulary.  Every task trains on its own documents,
+and only weights, which have a fixed size, are brought together.  A text is its
 words with A-Z in lower case, then an end.  A word's probability is a mixture:
 most of it is what the attention model gives to the word's subwords in their
 context, the rest is the word's share of the whole corpus.
@@ -17,7 +18,9 @@ often documents use it, and no word's rows meet in one place.
 from __future__ import annotations
 
 import base64
+import math
 import os
+import pickle
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -26,16 +29,15 @@ import pyarrow as pa
 import tiktoken
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from auctionlens.llm.attention import AttentionModel, Scorer, train
+from auctionlens.llm.attention import LEAST_WINDOWS, WINDOW, AttentionModel, Progress, Scorer, average, improve, train
 from auctionlens.llm.bpe import PATTERN, RANK_FILE, read_ranks, spread
 from auctionlens.llm.words import index_words, pack, slices, sums, unpack, utf8
 from auctionlens.sources.tables import read_table
 from auctionlens.sources.workspace import materialize
 
-MAX_SAMPLE = 1_500
 RANGE_BITS = 8
 #: The attention model's part in a word's probability; word frequency has the rest.
 ATTENTION_PART = 0.7
@@ -44,6 +46,7 @@ SLICE_BYTES = 5 << 20
 #: Stands for the end of a text among words, none of which is empty.
 END = b""
 
+SUBWORDS = "ids binary, subwords array<int>, counts array<bigint>"
 SLICE = "slice bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, places binary, words binary, attention binary, ranges array<struct<range: int, hashes: binary, counts: binary>>"
 TOTALS = "slice bigint, range int, totals binary, tokens bigint, distinct bigint"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -63,17 +66,56 @@ def word_subwords(words: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndar
     return np.fromiter((x for part in parts for x in part), np.int32, int(lengths.sum())), lengths
 
 
-def text_subwords(texts: list[bytes], ranks: bytes) -> list[np.ndarray]:
-    """Subword ids of each whole text with its end."""
-    return [word_subwords([*text.lower().split(), END], ranks)[0] for text in texts]
+def _subword_slices(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """A row for each slice of documents: the subwords of its texts with their ends, and how often each occurs."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-
-def fit(docs: DataFrame, ranks: bytes, max_sample: int = MAX_SAMPLE) -> AttentionModel:
-    """Train on at most `max_sample` rows of `docs`, picked by a hash of their doc_id."""
-    picked = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample)
-    rows = docs.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).collect()
-    texts = text_subwords([(row.text or "").encode() for row in sorted(rows)], ranks)
-    return train(texts, _subwords(ranks).n_vocab + 1)
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SLICE_BYTES):
+            index = index_words(utf8(part["text"]), lower=True, end=END)
+            subwords, sizes = word_subwords(index.words, shared.value)
+            ids = subwords[spread((np.cumsum(sizes) - sizes)[index.ids], sizes[index.ids])]
+            counts = np.bincount(ids)
+            used = np.flatnonzero(counts)
+            columns = [pa.array([pack(ids)], pa.binary()), pa.array([used], pa.list_(pa.int32())), pa.array([counts[used]], pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, ["ids", "subwords", "counts"])
+
+    return docs.select("text").mapInArrow(read, SUBWORDS)
+
+
+def fit(docs: DataFrame, ranks: bytes) -> AttentionModel:
+    """Train on all rows of `docs`."""
+    texts = materialize(_subword_slices(docs, ranks), "subwords")
+    counts = np.zeros(_subwords(ranks).n_vocab + 1, np.int64)
+    pairs = texts.select(F.explode(F.arrays_zip("subwords", "counts")).alias("pair")).groupBy("pair.subwords").agg(F.sum("pair.counts").alias("count"))
+    for subword, count in pairs.collect():
+        counts[subword] = count
+    windows = max(int(counts.sum()) // WINDOW, 1)
+    passes = max(1.0, LEAST_WINDOWS / windows)
+    # A task needs enough windows to learn from, so a small corpus is trained on in few tasks.
+    packed = texts.select("ids")
+    packed = packed.coalesce(max(1, min(packed.rdd.getNumPartitions(), windows // LEAST_WINDOWS)))
+
+    def run_round(progress: Progress, model: AttentionModel, number: int) -> Progress | None:
+        shared = docs.sparkSession.sparkContext.broadcast((progress, model))
+
+        def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            progress, model = shared.value
+            ids = (unpack(x.as_py(), np.int32) for batch in batches for x in batch["ids"])
+            learned = improve(progress, model, ids, number, passes)
+            if learned.windows:
+                yield pa.record_batch([pa.array([pickle.dumps(learned)], pa.binary())], ["learned"])
+
+        def together(rows: Iterable[Row]) -> Iterator[Progress]:
+            learned = average(pickle.loads(row.learned) for row in rows)
+            return iter([] if learned is None else [learned])
+
+        learned = packed.mapInArrow(learn, "learned binary").rdd
+        # Groups of tasks are averaged before the driver sees them.
+        groups = math.isqrt(learned.getNumPartitions())
+        return average((learned.repartition(groups) if groups > 4 else learned).mapPartitions(together).collect())
+
+    return train(counts, run_round)
 
 
 def _score_slices(docs: DataFrame, model: AttentionModel, ranks: bytes) -> DataFrame:
@@ -158,7 +200,7 @@ def _text_scores(rows: DataFrame, tokens: int, distinct: int) -> DataFrame:
     return rows.select("doc_ids", "held_out", "lengths", "places", "words", "attention", "totals").mapInArrow(score, SCORES)
 
 
-def score_documents(docs: DataFrame, held_out: Column, ranks: bytes, max_sample: int = MAX_SAMPLE) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, ranks: bytes) -> DataFrame:
     """Log10 probability of every whole text: `score` by the model, `base_score` by smoothed word counts.
 
     Neither learns from rows where `held_out` is true (null: false).  A null
@@ -166,7 +208,7 @@ def score_documents(docs: DataFrame, held_out: Column, ranks: bytes, max_sample:
     those that learned-from texts hold; train_tokens is the latter's size.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = fit(rows.where("not held_out"), ranks, max_sample)
+    model = fit(rows.where("not held_out"), ranks)
     parts = materialize(_score_slices(rows, model, ranks), "scored-slices")
     ranges = parts.select("slice", F.explode("ranges").alias("part")).select("slice", "part.*")
     totals = materialize(ranges.groupBy("range").applyInArrow(_add_up, TOTALS), "word-totals")

@@ -74,7 +74,12 @@ def test_a_rare_language_is_known(spark):
 def test_attention_model_is_a_distribution_and_learns():
     pick = np.random.default_rng(3)
     texts = [np.concatenate([np.tile(pick.permutation(4), 12), [5]]) for _ in range(60)]
-    model = attention.train(texts[:50], 6, steps=300)
+    parts = [np.concatenate(texts[:25]), np.concatenate(texts[25:50])]
+
+    def run_round(progress, model, number):
+        return attention.average(attention.improve(progress, model, [part], number, passes=1000) for part in parts)
+
+    model = attention.train(np.bincount(np.concatenate(parts), minlength=6), run_round)
     scorer = attention.Scorer(model)
     every = [scorer.log_probabilities(np.array([2, 3, last]), np.array([3]))[2] for last in range(6)]
     assert math.isclose(np.exp(every).sum(), 1, rel_tol=1e-4)
@@ -85,6 +90,23 @@ def test_attention_model_is_a_distribution_and_learns():
     assert np.allclose(alone, together[lengths[0] : lengths[:2].sum()], atol=1e-4)
 
 
+def test_every_window_is_trained_on_once():
+    ids = np.arange(attention.WINDOW * 1000) % 7
+    model = attention.untrained(np.bincount(ids, minlength=8))
+    progress = attention.beginning(model)
+    done = [attention.improve(progress, model, [ids], number).windows for number in range(attention.ROUNDS)]
+    assert sum(done) == 1000 and max(done) - min(done) <= 1
+
+
+def test_model_learns_from_all_documents(spark, ranks):
+    docs = spark.range(4000).selectExpr("id as doc_id", "if(id = 5, 'zebra quartz', 'red green') as text")
+    model = language_model.fit(docs.repartition(3), ranks)
+    ids, _ = language_model.word_subwords([b"zebra", b"quartz", b"red", b"green", b""], ranks)
+    assert (model.class_of[ids] < attention.CLASSES).all()
+    scorer = attention.Scorer(model)
+    assert scorer.log_probabilities(ids[-3:], np.array([3])).mean() > math.log(0.9)
+
+
 def test_word_counts_leave_held_out_documents_out(spark, ranks):
     rows = [(1, "Red red\tblue"), (2, "red green"), (3, None), (4, ""), (5, "red")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
