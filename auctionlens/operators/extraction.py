@@ -208,6 +208,8 @@ LEGACY_VIEW_MARKUP = [
     r'(?i)data-views="([\d,]+)"',
     r"(?i)>([\d,]+)\s*views?",
 ]
+# The same for its bid count.
+LEGACY_BID_MARKUP = [r'(?i)class="bid-count"[^>]*>([\d,]+)', r'(?i)data-bids="([\d,]+)"']
 LEGACY_LOCATION_MARKUP = [r'(?i)class="location"[^>]*>([^<]+)']
 # Seller markers in raw markup, tried in order; the first that matches decides.
 LEGACY_SELLER_MARKUP = [r"(?i)seller[^>]*dealer", r"(?i)seller[^>]*private", r'(?i)class="seller-type"[^>]*>([^<]+)']
@@ -258,6 +260,7 @@ def extract_bat_legacy(pages: DataFrame, origins: DataFrame, keep_failed: bool =
         .select(
             "seq", "error", "fetched_at", F.col("url").alias("auction_url"), without_noise(raw).alias("doc"),
             _first_markup(raw, LEGACY_VIEW_MARKUP).alias("markup_views"),
+            _first_markup(raw, LEGACY_BID_MARKUP).alias("markup_bids"),
             F.coalesce(*[_blank_null(utrim(decode_entities(first_group(raw, p)))) for p in LEGACY_LOCATION_MARKUP]).alias("location"),
             _seller_legacy(raw).alias("seller_type"),
         )
@@ -278,7 +281,7 @@ def extract_bat_legacy(pages: DataFrame, origins: DataFrame, keep_failed: bool =
         era_of(F.col("year").try_cast("int")).alias("era"),
         "sale_amount",
         _count_in(stats, "comment").alias("comments"),
-        _count_in(stats, "bid").alias("bids"),
+        F.coalesce(_count_in(stats, "bid"), F.col("markup_bids")).alias("bids"),
         _count_in(stats, "watcher").alias("watchers"),
         F.coalesce(_count_in(stats, "view"), F.col("markup_views")).alias("views"),
         "location",

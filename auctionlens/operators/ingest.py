@@ -55,16 +55,22 @@ def merge(history: DataFrame, new_rows: DataFrame, keep: str) -> DataFrame:
 
 def bat_storage_rows(records: DataFrame) -> DataFrame:
     """Current-layout records in the stored layout: attributes as the list of
-    (label, value) pairs in page order."""
-    return records.drop("attributes").withColumnRenamed("attribute_entries", "attributes")
+    (label, value) pairs in page order, and the model year as text, which the
+    page itself does not state.  Error rows have no year."""
+    year = F.when(F.col("error").isNull(), extraction.site_a_year(F.col("auction_url"), F.col("title")))
+    return records.drop("attributes").withColumnRenamed("attribute_entries", "attributes").withColumn("year", year.cast("string"))
 
 
-def ingest_bat(history: DataFrame, index_pages: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new rows, merged history) for one site A current-layout run."""
+def new_bat_rows(history: DataFrame, index_pages: DataFrame, pages: DataFrame) -> DataFrame:
+    """Records of fetched site A pages whose URL is on a results page and not in `history`."""
     tiles = discovery.result_tile_urls(index_pages).select("auction_url")
     fresh = discovery.unseen(tiles.distinct(), history)
-    records = extraction.extract_bat(pages_for(pages, "bat", fresh))
-    new_rows = bat_storage_rows(records)
+    return bat_storage_rows(extraction.extract_bat(pages_for(pages, "bat", fresh)))
+
+
+def ingest_bat(history: DataFrame, index_pages: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new rows, merged history) for one site A current-layout run."""
+    new_rows = new_bat_rows(history, index_pages, pages)
     return new_rows, merge(history, new_rows, "last")
 
 
@@ -150,14 +156,9 @@ def catch_up_cnb(history: DataFrame, candidates: DataFrame, pages: DataFrame,
     return cnb_accepted(records)
 
 
-def page_outcomes(pages: DataFrame, bat_history: DataFrame, cnb_history: DataFrame,
-                  origins: DataFrame) -> DataFrame:
-    """Each fetched page's outcome: failed, in_progress, insufficient, seen or
-    accepted, tested in that order.
-
-    Every page is classified from its own row (no self-join), so the same
-    plan also runs on a stream; the stored URLs are a static right side.
-    """
+def page_checks(pages: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each fetched page's outcome as far as the page alone decides it: failed,
+    in_progress, insufficient, or null.  No page is joined with another."""
     failed = F.col("error").isNotNull()
     cols = ["seq", "source", "url", "fetched_at", "failed", "unfinished", "enough"]
     bat = pages.filter(F.col("source") == "bat").select(
@@ -177,22 +178,32 @@ def page_outcomes(pages: DataFrame, bat_history: DataFrame, cnb_history: DataFra
         (~completed(F.col("sale_date"))).alias("unfinished"),
         sufficient(F.col("model"), F.col("views"), F.col("bids")).alias("enough"),
     )
-    flags = bat.select(*cols).unionByName(legacy.select(*cols)).unionByName(cnb.select(*cols))
-    site_a = discovery.stored_urls(bat_history).select(F.col("auction_url").alias("url"), F.lit("A").alias("site"))
-    site_b = discovery.stored_urls(cnb_history).select(F.col("auction_url").alias("url"), F.lit("B").alias("site"))
-    stored = site_a.unionByName(site_b).withColumn("stored", F.lit(True))
-    site = F.when(F.col("source") == "cnb", "B").otherwise("A")
     outcome = (
         F.when(F.col("failed"), "failed")
         .when(F.coalesce(F.col("unfinished"), F.lit(False)), "in_progress")
         .when(~F.coalesce(F.col("enough"), F.lit(False)), "insufficient")
-        .when(F.col("stored").isNotNull(), "seen")
-        .otherwise("accepted")
     )
+    flags = bat.select(*cols).unionByName(legacy.select(*cols)).unionByName(cnb.select(*cols))
+    return flags.select("seq", "source", "url", "fetched_at", outcome.alias("outcome"))
+
+
+def page_outcomes(pages: DataFrame, bat_history: DataFrame, cnb_history: DataFrame,
+                  origins: DataFrame) -> DataFrame:
+    """Each fetched page's outcome: failed, in_progress, insufficient, seen or
+    accepted, tested in that order.
+
+    Every page is classified from its own row (no self-join), so the same
+    plan also runs on a stream; the stored URLs are a static right side.
+    """
+    site_a = discovery.stored_urls(bat_history).select(F.col("auction_url").alias("url"), F.lit("A").alias("site"))
+    site_b = discovery.stored_urls(cnb_history).select(F.col("auction_url").alias("url"), F.lit("B").alias("site"))
+    stored = site_a.unionByName(site_b).withColumn("stored", F.lit(True))
+    site = F.when(F.col("source") == "cnb", "B").otherwise("A")
+    known = F.when(F.col("stored").isNotNull(), "seen").otherwise("accepted")
     return (
-        flags.withColumn("site", site)
+        page_checks(pages, origins).withColumn("site", site)
         .join(stored, ["url", "site"], "left")
-        .select("seq", "source", "url", "fetched_at", outcome.alias("outcome"))
+        .select("seq", "source", "url", "fetched_at", F.coalesce("outcome", known).alias("outcome"))
     )
 
 

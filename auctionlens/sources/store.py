@@ -11,6 +11,7 @@ write (a retried job, a replayed micro-batch) harmless.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v_"
@@ -105,6 +106,35 @@ class VersionedTable:
         return stamp
 
 
+class LayeredVersions:
+    """Versions of a table that only gains rows: each is the first one and all layers up to it.
+
+    All layers are written together, each to a folder of its own, and count once
+    the write is complete.  No version copies the rows of another.
+    """
+
+    def __init__(self, first: DataFrame, root: str, layer: str):
+        self.first, self.root, self.layer = first, root.rstrip("/"), layer
+
+    def write(self, added: DataFrame) -> None:
+        """Keep rows by the number in their `layer` column (from 1), unless that is done already."""
+        if not path_exists(added.sparkSession, f"{self.root}/{SUCCESS}"):
+            added.repartition(self.layer).write.mode("overwrite").partitionBy(self.layer).parquet(self.root)
+
+    def versions(self) -> list[int]:
+        """Numbers of the versions that differ from the one before; 0 is the first."""
+        names = [name for name in list_children(self.first.sparkSession, self.root) if name.startswith(f"{self.layer}=")]
+        return [0, *sorted(int(name.split("=")[1]) for name in names)]
+
+    def read(self, version: int) -> DataFrame:
+        """The table as of `version`, with the layer that each row came in."""
+        kept = self.first.withColumn(self.layer, F.lit(0))
+        if self.versions() == [0]:
+            return kept
+        added = self.first.sparkSession.read.parquet(self.root).where(F.col(self.layer) <= version)
+        return kept.unionByName(added, allowMissingColumns=True)
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -132,8 +162,6 @@ def read_history(spark: SparkSession, location: str, schema: T.StructType) -> Da
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """The declared columns with their declared types, absent ones null, then
     all other stored columns as they are."""
-    from pyspark.sql import functions as F
-
     cols = []
     for f in schema.fields:
         if f.name in df.columns:

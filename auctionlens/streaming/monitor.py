@@ -7,52 +7,77 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from auctionlens.operators import extraction, ingest
 from auctionlens.sources.store import VersionedTable
 
 
 NEW_URL = "url string, seq long, source string, fetched_at timestamp_ntz"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def accepted_pages(pages: DataFrame, stored_urls: DataFrame, origins: DataFrame) -> DataFrame:
-    """(url, seq, source, fetched_at) of pages whose record would be new: fetched
-    without error, finished, carrying enough data, and at neither site stored yet.
-    No page is joined with another, so `pages` may be a stream."""
-    outcomes = ingest.page_outcomes(pages, stored_urls, stored_urls, origins)
-    return outcomes.where("outcome = 'accepted'").select("url", "seq", "source", F.col("fetched_at").cast("timestamp_ntz"))
+def accepted_pages(pages: DataFrame, origins: DataFrame) -> DataFrame:
+    """(url, seq, source, fetched_at) of pages that hold a listing record: fetched
+    without error, finished and carrying enough data.  `pages` may be a stream."""
+    checked = ingest.page_checks(pages, origins).where("outcome is null")
+    return checked.select("url", "seq", "source", F.col("fetched_at").cast("timestamp_ntz"))
 
 
-def _first_time(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The URL's earliest page of the first micro-batch that has it; nothing later."""
-    if state.exists:
-        return
-    firsts = [rows.nsmallest(1, "seq") for rows in batches if len(rows)]
-    state.update((True,))
-    yield pd.concat(firsts).nsmallest(1, "seq")
+class FirstTime(StatefulProcessor):
+    """Passes on a URL's earliest page of the first micro-batch that has it, and nothing later.
+
+    All it keeps of a URL is that it was seen; stored URLs come in that way.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
+        self.seen.update((True,))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        if self.seen.exists():
+            return
+        firsts = [some.nsmallest(1, "seq") for some in rows if len(some)]
+        if firsts:
+            self.seen.update((True,))
+            yield pd.concat(firsts).nsmallest(1, "seq")
 
 
 def stream_new_urls(pages: DataFrame, stored_urls: DataFrame, origins: DataFrame, out_path: str,
                     checkpoint: str) -> None:
     """Emit each accepted URL the first time it is seen, across restarts.
 
-    Seen URLs are kept as keyed state in the checkpoint, one flag per URL, so a
-    micro-batch reads nothing that was emitted before; the file sink's commit
-    log makes every row land exactly once.
+    Seen URLs are kept by key in RocksDB, on the executors' disks and in the
+    checkpoint.  `stored_urls` fill that state in the first micro-batch and are not
+    read again, so a micro-batch costs what its own pages cost.  The file sink's
+    commit log makes every row land exactly once.
     """
-    seen_first = accepted_pages(pages, stored_urls, origins).groupBy("url").applyInPandasWithState(
-        _first_time, NEW_URL, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    (
-        seen_first.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    conf = pages.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    known = stored_urls.select(F.col("auction_url").alias("url")).where("url is not null").distinct()
+    try:
+        seen_first = accepted_pages(pages, origins).groupBy("url").transformWithStateInPandas(
+            FirstTime(), NEW_URL, "append", "none", known.groupBy("url")
+        )
+        (
+            seen_first.writeStream.format("parquet")
+            .option("path", out_path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
