@@ -232,13 +232,19 @@ def _seller_legacy(html: Column) -> Column:
     return F.when(h.contains("dealer"), "Dealer").when(h.contains("private"), "Private")
 
 
-def extract_bat_legacy(pages: DataFrame, origins: DataFrame, keep_failed: bool = False) -> DataFrame:
+def extract_bat_legacy(pages: DataFrame, origins: DataFrame) -> DataFrame:
     """Older-layout site A pages to 19-column records with make, era and
-    origin derived from the title.
+    origin derived from the title; failed fetches are left out."""
+    dim = origins.select(F.col("make").alias("_make_key"), F.col("origin"))
+    records = legacy_fields(pages).withColumn("_make_key", F.lower(F.col("make")))
+    return records.join(dim, "_make_key", "left").select(*LEGACY_COLUMNS)
+
+
+def legacy_fields(pages: DataFrame, keep_failed: bool = False) -> DataFrame:
+    """What older-layout site A pages show by themselves, with error and fetched_at.
 
-    Failed fetches are left out unless `keep_failed`, which keeps them (with
-    their `error`) for outcome accounting.  Staged: page texts first, then
-    the fields derived from them.
+    Failed fetches are left out unless `keep_failed`.  Staged: page texts first,
+    then the fields derived from them.
     """
     raw = F.col("html")
     wanted = F.col("source") == "bat_legacy"
@@ -275,7 +281,7 @@ def extract_bat_legacy(pages: DataFrame, origins: DataFrame, keep_failed: bool =
     staged = staged.withColumn("sale_amount", price).drop(*prices)
     model, stats = F.col("model"), F.col("stats")
     staged = staged.withColumn("year", _blank_null(F.regexp_extract(model, YEAR_WORD, 1)))
-    records = staged.select(
+    return staged.select(
         "seq", "error", "fetched_at", "auction_url", "model", "year",
         make_after_first_word(model).alias("make"),
         era_of(F.col("year").try_cast("int")).alias("era"),
@@ -292,12 +298,6 @@ def extract_bat_legacy(pages: DataFrame, origins: DataFrame, keep_failed: bool =
         F.lit(None).cast("string").alias("partner"),
         F.lit(None).cast("string").alias("end_timestamp"),
     )
-    dim = origins.select(F.col("make").alias("_make_key"), F.col("origin"))
-    return (
-        records.withColumn("_make_key", F.lower(F.col("make")))
-        .join(dim, "_make_key", "left")
-        .select(*LEGACY_COLUMNS, *(["error", "fetched_at"] if keep_failed else []))
-    )
 
 
 LEGACY_COLUMNS = [
@@ -319,8 +319,9 @@ def site_b_text(doc: Column, tag: str = r"\w+", classes: tuple[str, ...] = ()) -
     return site_b_clean(decode_entities(strip_tags(inner(doc, tag, classes))))
 
 
-def site_b_fact_entries(doc: Column) -> Column:
-    """(key, value) of every dt in a dl and its next sibling element.
+def site_b_fact_entries(doc: Column, every_key: bool = False) -> Column:
+    """(key, value) of every dt in a dl and its next sibling element; only
+    record keys unless `every_key`.
 
     Keys and values come from two scans of the definition lists with the
     same pair pattern, zipped back together in document order.
@@ -337,9 +338,10 @@ def site_b_fact_entries(doc: Column) -> Column:
         return F.struct(key.alias("key"), value.alias("value"))
 
     pairs = F.arrays_zip(keys.alias("k"), values.alias("v"))
-    return F.filter(
-        F.transform(pairs, entry), lambda e: e["key"].isin(SITE_B_FACT_KEYS) & e["value"].isNotNull()
-    )
+    def wanted(e):
+        return F.length(e["key"]) > 0 if every_key else e["key"].isin(SITE_B_FACT_KEYS)
+
+    return F.filter(F.transform(pairs, entry), lambda e: wanted(e) & e["value"].isNotNull())
 
 
 def fact_value(entries: Column, key: str) -> Column:
@@ -442,11 +444,12 @@ def bat_attributes(pages: DataFrame) -> DataFrame:
     )
 
 
-def cnb_facts(pages: DataFrame) -> DataFrame:
-    """One row per (page, fact key); the last value wins, the first for model."""
+def cnb_facts(pages: DataFrame, every_key: bool = False) -> DataFrame:
+    """One row per (page, fact key); the last value wins, the first for model.
+    Keys are those of the record, or all with `every_key`."""
     doc = without_noise(F.col("html"))
     facts = pages.filter((F.col("source") == "cnb") & F.col("error").isNull()).select(
-        "seq", F.posexplode(site_b_fact_entries(doc)).alias("pos", "e")
+        "seq", F.posexplode(site_b_fact_entries(doc, every_key)).alias("pos", "e")
     )
     order = F.when(F.col("e.key") == "model", F.col("pos")).otherwise(-F.col("pos"))
     return facts.groupBy("seq", F.col("e.key").alias("key")).agg(

@@ -156,7 +156,7 @@ def catch_up_cnb(history: DataFrame, candidates: DataFrame, pages: DataFrame,
     return cnb_accepted(records)
 
 
-def page_checks(pages: DataFrame, origins: DataFrame) -> DataFrame:
+def page_checks(pages: DataFrame) -> DataFrame:
     """Each fetched page's outcome as far as the page alone decides it: failed,
     in_progress, insufficient, or null.  No page is joined with another."""
     failed = F.col("error").isNotNull()
@@ -165,9 +165,7 @@ def page_checks(pages: DataFrame, origins: DataFrame) -> DataFrame:
         "seq", "source", "url", "fetched_at", failed.alias("failed"),
         (~extraction.has_sale_line(F.col("html"))).alias("unfinished"), F.lit(True).alias("enough"),
     )
-    legacy = extraction.extract_bat_legacy(
-        pages.filter(F.col("source") == "bat_legacy"), origins, keep_failed=True
-    ).select(
+    legacy = extraction.legacy_fields(pages, keep_failed=True).select(
         "seq", F.lit("bat_legacy").alias("source"), F.col("auction_url").alias("url"), "fetched_at",
         F.col("error").isNotNull().alias("failed"), F.lit(False).alias("unfinished"),
         sufficient(F.col("model"), F.col("views"), F.col("bids")).alias("enough"),
@@ -187,8 +185,7 @@ def page_checks(pages: DataFrame, origins: DataFrame) -> DataFrame:
     return flags.select("seq", "source", "url", "fetched_at", outcome.alias("outcome"))
 
 
-def page_outcomes(pages: DataFrame, bat_history: DataFrame, cnb_history: DataFrame,
-                  origins: DataFrame) -> DataFrame:
+def page_outcomes(pages: DataFrame, bat_history: DataFrame, cnb_history: DataFrame) -> DataFrame:
     """Each fetched page's outcome: failed, in_progress, insufficient, seen or
     accepted, tested in that order.
 
@@ -201,7 +198,7 @@ def page_outcomes(pages: DataFrame, bat_history: DataFrame, cnb_history: DataFra
     site = F.when(F.col("source") == "cnb", "B").otherwise("A")
     known = F.when(F.col("stored").isNotNull(), "seen").otherwise("accepted")
     return (
-        page_checks(pages, origins).withColumn("site", site)
+        page_checks(pages).withColumn("site", site)
         .join(stored, ["url", "site"], "left")
         .select("seq", "source", "url", "fetched_at", F.coalesce("outcome", known).alias("outcome"))
     )

@@ -8,8 +8,13 @@ Everything after that works on the much smaller panel.
 from __future__ import annotations
 
 import datetime as dt
+import math
+import pickle
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from auctionlens.sources.workspace import materialize
@@ -50,38 +55,22 @@ INDEX_COLUMNS = [
 ]
 
 
-# Largest rule table that is broadcast to every task; beyond it the rules are
-# matched with a shuffled equi-join on keyword substrings instead.
-RULES_BROADCAST_MAX = 10000
+def _matcher(rules: list[Row]) -> ahocorasick.Automaton:
+    """An automaton that finds all keywords of `rules` in one pass over a text."""
+    found = ahocorasick.Automaton()
+    for rule in rules:
+        found.add_word(rule.keyword, [*found.get(rule.keyword, []), rule])
+    if rules:
+        found.make_automaton()
+    return found
 
 
-def _rule_hits_broadcast(models: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every (model, rule) whose keyword occurs in the lower-cased model.
-
-    The checked-small rule table is broadcast and tested against each model
-    in turn (a nested-loop join that emits only matching pairs).
-    """
-    m = models.withColumn("_m", F.lower(F.col("model")))
-    hits = m.join(F.broadcast(rules), F.col("_m").contains(F.col("keyword")))
-    return hits.select("model", "kind", "priority", "mentions")
-
-
-def _rule_hits_by_substring(models: DataFrame, rules: DataFrame, lengths: list[int]) -> DataFrame:
-    """As `_rule_hits_broadcast`, for rule tables too large to broadcast.
-
-    Each model is cut into its substrings of the keyword lengths and joined
-    to the rules on equality, an ordinary shuffled equi-join.
-    """
-    subs = [
-        F.expr(
-            f"filter(transform(sequence(1, greatest(char_length(lower(model)) - {n - 1}, 1)),"
-            f" i -> substring(lower(model), i, {n})), s -> char_length(s) = {n})"
-        )
-        for n in sorted(lengths)
-    ]
-    pieces = F.array_distinct(F.flatten(F.array(*subs))) if subs else F.array().cast("array<string>")
-    exploded = models.select("model", F.explode(pieces).alias("keyword"))
-    return exploded.join(rules, "keyword").select("model", "kind", "priority", "mentions")
+def _reach(model: str, matcher: ahocorasick.Automaton) -> int:
+    """Estimated mentions of one lower-cased model."""
+    hits = [rule for _, rules in matcher.iter(model) for rule in rules] if len(matcher) else []
+    first = min((rule for rule in hits if rule.kind == "keyword"), key=lambda rule: rule.priority, default=None)
+    floors = [rule.mentions for rule in hits if rule.kind == "floor"]
+    return max(BASE_MENTIONS, *floors, int(math.floor(first.mentions * KEYWORD_SHARE)) if first else 0)
 
 
 def social_estimates(models: DataFrame, rules: DataFrame) -> DataFrame:
@@ -90,30 +79,20 @@ def social_estimates(models: DataFrame, rules: DataFrame) -> DataFrame:
     A rule matches when its keyword is a substring of the lower-cased model.
     The first keyword rule by priority gives a share of its mentions; brand
     floor rules give a minimum; every model gets at least the base figure.
+    Rules are settings, kept by hand; they become one automaton, so a model is
+    read once however many there are.
     """
-    distinct_models = models.select("model").distinct()
-    kept = rules.filter(F.length("keyword") > 0)
-    stats = kept.agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set(F.length("keyword")).alias("lengths")
-    ).first()
-    if stats["n"] <= RULES_BROADCAST_MAX:
-        hits = _rule_hits_broadcast(distinct_models, kept)
-    else:
-        hits = _rule_hits_by_substring(distinct_models, kept, list(stats["lengths"]))
-    is_kw = F.col("kind") == "keyword"
-    is_floor = F.col("kind") == "floor"
-    per_model = hits.groupBy("model").agg(
-        F.min_by(F.when(is_kw, F.col("mentions")), F.when(is_kw, F.col("priority"))).alias("kw"),
-        F.max(F.when(is_floor, F.col("mentions"))).alias("floor_m"),
-    )
-    est = F.greatest(
-        F.lit(BASE_MENTIONS).cast("bigint"),
-        F.floor(F.col("kw") * F.lit(KEYWORD_SHARE)).cast("bigint"),
-        F.col("floor_m").cast("bigint"),
-    )
-    return distinct_models.join(per_model, "model", "left").select(
-        "model", est.alias("instagram_mentions")
-    )
+    usable = rules.where("length(keyword) > 0 and mentions is not null and (priority is not null or kind = 'floor')").select("kind", "priority", "keyword", "mentions")
+    matcher = models.sparkSession.sparkContext.broadcast(pickle.dumps(_matcher(usable.collect())))
+
+    def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = pickle.loads(matcher.value)
+        for batch in batches:
+            reach = [_reach(model or "", automaton) for model in batch["lower"].to_pylist()]
+            yield pa.record_batch([batch["model"], pa.array(reach, pa.int64())], ["model", "instagram_mentions"])
+
+    distinct = models.select("model").distinct().select("model", F.lower("model").alias("lower"))
+    return distinct.mapInArrow(estimate, "model string, instagram_mentions bigint")
 
 
 def _first_non_null(c: str, order: Column) -> Column:
@@ -168,10 +147,11 @@ def scored_panel(clean: DataFrame, rules: DataFrame) -> DataFrame:
     return attach_social(panel, social_estimates(panel, rules))
 
 
-# The 0-100 index range is cut into this many equal buckets to rank rows:
-# rows of a quarter are ranked inside their (quarter, bucket) and offset by
-# the rows in higher buckets, so no quarter has to sit in a single task.
-RANK_BUCKETS = 1000
+# Rows of a group are ranked in this many parts of about equal size, each offset by the
+# rows in higher parts, so no quarter has to sit in a single task.
+RANK_PARTS = 64
+# Size of the quantile sketches that cut the parts; their error is well below one part.
+SKETCH_SIZE = 800
 
 
 def _per_quarter(df: DataFrame, *aggs: Column) -> DataFrame:
@@ -184,26 +164,33 @@ def _per_quarter(df: DataFrame, *aggs: Column) -> DataFrame:
     return df.join(F.broadcast(stats), "quarter")
 
 
-def quarter_rank(scored: DataFrame, buckets: int = RANK_BUCKETS) -> DataFrame:
-    """1 + rows of the same quarter with a greater index (ties share a rank).
+def ranked_within(rows: DataFrame, group: str, value: str, rank: str, ties: str | None = None,
+                  parts: int = RANK_PARTS) -> DataFrame:
+    """Add `rank`, 1 + rows of the same `group` with a greater `value`, and in `ties` how many rows share it.
 
-    Equal indexes always share a bucket, so a bucket's local rank plus the
-    count of rows in the quarter's higher buckets is the exact rank.  The
-    per-bucket counts are at most quarters x buckets rows.
+    A quantile sketch per group gives the values that cut it into even parts,
+    however they are spread; equal values share a part.  The cuts are written once,
+    since a sketch's random choices must be the same wherever they are read.
+    They and the parts' counts have a few rows per group.
     """
-    bucket = F.least(F.floor(F.col("MII_Index") * (buckets / 100.0)), F.lit(buckets - 1)).cast("int")
-    with_bucket = scored.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy("quarter", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy("quarter").orderBy(F.desc("_bucket")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    shares = F.array(*[F.lit(part / parts) for part in range(1, parts)])
+    sketch = F.kll_sketch_agg_double(F.col(value), F.lit(SKETCH_SIZE))
+    cuts = materialize(rows.groupBy(group).agg(F.kll_sketch_get_quantile_double(sketch, shares).alias("_cuts")), "cuts")
+    part = F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))
+    dealt = rows.join(F.broadcast(cuts), group).withColumn("_part", part).drop("_cuts")
+    counts = dealt.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(group).orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0))).drop("_n")
-    local = Window.partitionBy("quarter", "_bucket").orderBy(F.desc("MII_Index"))
-    return (
-        with_bucket.join(F.broadcast(offsets), ["quarter", "_bucket"])
-        .withColumn("Quarter_Rank", (F.col("_above") + F.rank().over(local)).cast("int"))
-        .drop("_bucket", "_above")
-    )
+    local = Window.partitionBy(group, "_part").orderBy(F.desc(value))
+    ranked = dealt.join(F.broadcast(offsets), [group, "_part"]).withColumn(rank, (F.col("_above") + F.rank().over(local)).cast("int"))
+    if ties:
+        ranked = ranked.withColumn(ties, F.count(F.lit(1)).over(local.rangeBetween(Window.currentRow, Window.currentRow)))
+    return ranked.drop("_part", "_above")
+
+
+def quarter_rank(scored: DataFrame) -> DataFrame:
+    """1 + rows of the same quarter with a greater index (ties share a rank)."""
+    return ranked_within(scored, "quarter", "MII_Index", "Quarter_Rank")
 
 
 def quarter_scores(panel: DataFrame, weights=WEIGHTS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auctionlens.operators import discovery, enrichment, extraction, history
+from auctionlens.operators import catalog, discovery, enrichment, extraction, history
 from auctionlens.plans.scoring import AS_OF
 from auctionlens.sources.tables import Tables
 from auctionlens.sources.workspace import fresh_folder
@@ -149,3 +149,7 @@ def relisted_vins(spark: SparkSession, base: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, base: str) -> DataFrame:
     return enrichment.late_rows(Tables(spark, base).cnb_listings)
+
+
+def page_fact_catalog(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.fact_catalog(Tables(spark, base).listing_pages)

@@ -19,10 +19,10 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def accepted_pages(pages: DataFrame, origins: DataFrame) -> DataFrame:
+def accepted_pages(pages: DataFrame) -> DataFrame:
     """(url, seq, source, fetched_at) of pages that hold a listing record: fetched
     without error, finished and carrying enough data.  `pages` may be a stream."""
-    checked = ingest.page_checks(pages, origins).where("outcome is null")
+    checked = ingest.page_checks(pages).where("outcome is null")
     return checked.select("url", "seq", "source", F.col("fetched_at").cast("timestamp_ntz"))
 
 
@@ -47,8 +47,7 @@ class FirstTime(StatefulProcessor):
             yield pd.concat(firsts).nsmallest(1, "seq")
 
 
-def stream_new_urls(pages: DataFrame, stored_urls: DataFrame, origins: DataFrame, out_path: str,
-                    checkpoint: str) -> None:
+def stream_new_urls(pages: DataFrame, stored_urls: DataFrame, out_path: str, checkpoint: str) -> None:
     """Emit each accepted URL the first time it is seen, across restarts.
 
     Seen URLs are kept by key in RocksDB, on the executors' disks and in the
@@ -61,7 +60,7 @@ def stream_new_urls(pages: DataFrame, stored_urls: DataFrame, origins: DataFrame
     conf.set(STATE_STORE, ROCKSDB)
     known = stored_urls.select(F.col("auction_url").alias("url")).where("url is not null").distinct()
     try:
-        seen_first = accepted_pages(pages, origins).groupBy("url").transformWithStateInPandas(
+        seen_first = accepted_pages(pages).groupBy("url").transformWithStateInPandas(
             FirstTime(), NEW_URL, "append", "none", known.groupBy("url")
         )
         (
@@ -100,14 +99,14 @@ def stream_fetch_errors(pages: DataFrame, out_path: str, checkpoint: str) -> Non
 
 
 def stream_quarter_volume(pages: DataFrame, bat_stored: DataFrame, cnb_stored: DataFrame,
-                          origins: DataFrame, root: str, checkpoint: str) -> None:
+                          root: str, checkpoint: str) -> None:
     """Running page counts per collector and fetch quarter.
 
     A streaming aggregation with no watermark, so no late page is dropped;
     its state lives in the checkpoint.  Each trigger publishes the complete
     counts as a version named by the batch id.
     """
-    outcomes = ingest.page_outcomes(pages, bat_stored, cnb_stored, origins)
+    outcomes = ingest.page_outcomes(pages, bat_stored, cnb_stored)
     counts = outcomes.groupBy("source", F.date_format("fetched_at", "yyyy'Q'Q").alias("quarter")).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("outcome") == "failed").alias("failed"),
@@ -126,3 +125,50 @@ def stream_quarter_volume(pages: DataFrame, bat_stored: DataFrame, cnb_stored: D
         .start()
         .awaitTermination()
     )
+
+
+# A collector's run ends when its next fetch comes later than this.
+RUN_GAP = "1 hour"
+
+COLLECTION_RUNS_SQL = """
+with gaps as (
+    select source, fetched_at, error,
+        fetched_at - lag(fetched_at) over (partition by source order by fetched_at) > interval 1 hour as apart
+    from listing_pages
+), numbered as (
+    select *, count(*) filter (apart) over (partition by source order by fetched_at) as run from gaps
+)
+select source, min(fetched_at) as started, max(fetched_at) as ended, count(*) as pages,
+    count(error) as failed, 100.0 * count(error) / count(*) as failed_pct
+from numbered group by source, run
+"""
+
+
+def collection_runs(pages: DataFrame) -> DataFrame:
+    """When each collector ran, how many pages a run fetched and how many of them failed.
+
+    `pages` may be a stream: rows that come late extend runs or join two into one.
+    """
+    runs = pages.groupBy("source", F.session_window("fetched_at", RUN_GAP)).agg(
+        F.min("fetched_at").alias("started"), F.max("fetched_at").alias("ended"),
+        F.count(F.lit(1)).alias("pages"), F.count("error").alias("failed"),
+    )
+    times = [F.col(c).cast("timestamp_ntz").alias(c) for c in ("started", "ended")]
+    return runs.select("source", *times, "pages", "failed", (100.0 * F.col("failed") / F.col("pages")).alias("failed_pct"))
+
+
+def stream_collection_runs(pages: DataFrame, root: str, checkpoint: str) -> None:
+    """Keep `collection_runs` current: every trigger publishes all runs as a version named by the batch id.
+
+    There is no watermark, so no page comes too late to count; the state in the
+    checkpoint has one entry per run.
+    """
+    table = VersionedTable(pages.sparkSession, root)
+    (
+        collection_runs(pages).writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: table.write(batch, f"{batch_id:012d}"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )

@@ -39,7 +39,7 @@ def test_site_a_keeps_latest_row(spark, small):
 def test_outcomes_partition_pages(spark, small):
     t = Tables(spark, small)
     counts = ingest.outcome_counts(
-        ingest.page_outcomes(t.listing_pages, t.bat_listings, t.cnb_listings, t.make_origins), ["source"]
+        ingest.page_outcomes(t.listing_pages, t.bat_listings, t.cnb_listings), ["source"]
     ).collect()
     for r in counts:
         assert r["pages"] == r["failed"] + r["in_progress"] + r["insufficient"] + r["seen"] + r["accepted"]
