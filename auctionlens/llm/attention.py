@@ -107,11 +107,12 @@ def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray
 
 
 class Progress(NamedTuple):
-    """Weights in training with Adam's running means, from `windows` windows and after `steps` steps."""
+    """Weights in training, from `windows` windows and after `steps` steps.
+
+    Adam's running means aren't part of it: every round starts its own, so that tasks only send weights.
+    """
 
     weights: dict[str, np.ndarray]
-    first: dict[str, np.ndarray]
-    second: dict[str, np.ndarray]
     steps: float
     windows: int
 
@@ -128,8 +129,7 @@ def untrained(counts: np.ndarray, seed: int = 7) -> AttentionModel:
 
 
 def beginning(model: AttentionModel) -> Progress:
-    first, second = ({name: np.zeros_like(x) for name, x in model.weights.items()} for _ in range(2))
-    return Progress(model.weights, first, second, 0, 0)
+    return Progress(model.weights, 0, 0)
 
 
 def average(parts: Iterable[Progress]) -> Progress | None:
@@ -141,9 +141,8 @@ def average(parts: Iterable[Progress]) -> Progress | None:
             continue
         windows += part.windows
         share = np.float32(part.windows / windows)
-        own, other = total[:3], part[:3]
-        mixed = [{name: x + share * (b[name] - x) for name, x in a.items()} for a, b in zip(own, other)]
-        total = Progress(*mixed, total.steps + float(share) * (part.steps - total.steps), windows)
+        mixed = {name: x + share * (part.weights[name] - x) for name, x in total.weights.items()}
+        total = Progress(mixed, total.steps + float(share) * (part.steps - total.steps), windows)
     return total
 
 
@@ -153,8 +152,9 @@ def improve(progress: Progress, model: AttentionModel, texts: Iterable[np.ndarra
     Each of `texts` holds the subwords of one or more whole texts in a row.
     After all rounds every window has come up `passes` times.
     """
-    weights, first, second = ({name: x.copy() for name, x in part.items()} for part in progress[:3])
-    steps, done = progress.steps, 0
+    weights = {name: x.copy() for name, x in progress.weights.items()}
+    first, second = ({name: np.zeros_like(x) for name, x in weights.items()} for _ in range(2))
+    steps, done = 0, 0
     for ids in texts:
         count = -(-len(ids) // WINDOW)
         start, end = (int(count * passes * x / ROUNDS) for x in (number, number + 1))
@@ -168,13 +168,13 @@ def improve(progress: Progress, model: AttentionModel, texts: Iterable[np.ndarra
         for i, some in enumerate(batches):
             at = (some[:, None] + np.arange(WINDOW)) % len(ids)
             steps += 1
-            now = RATE * (1 - (number + i / len(batches)) / ROUNDS) * min(1, steps / 100)
+            now = RATE * (1 - (number + i / len(batches)) / ROUNDS) * min(1, (progress.steps + steps) / 100)
             for name, grad in _gradients(weights, model.input_of[ids[at - 1]], model.class_of[ids[at]]).items():
                 first[name] += np.float32(0.1) * (grad - first[name])
                 second[name] += np.float32(0.01) * (grad * grad - second[name])
                 weights[name] -= np.float32(now / (1 - 0.9**steps)) * first[name] / (np.sqrt(second[name] / np.float32(1 - 0.99**steps)) + np.float32(1e-8))
         done += len(places)
-    return Progress(weights, first, second, steps, done)
+    return Progress(weights, progress.steps + steps, done)
 
 
 def train(counts: np.ndarray, run_round: Callable[[Progress, AttentionModel, int], Progress | None]) -> AttentionModel:
