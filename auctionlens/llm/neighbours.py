@@ -4,10 +4,10 @@ One more component makes all vectors equally long, after which the largest
 inner product is the smallest distance.  Vectors are projected to a few
 dimensions by a matrix of normal numbers, where a distance is the true one times
 a chi-square variable.  Every block of vectors has a kd-tree over its projections.
-A query takes the tree's leaves in order of projected distance and verifies
-their vectors by the true measure, until a chi-square test says that a vector
-nearer than the worst of its best would have come already, with a probability of
-`SURE`.
+A query takes the tree's leaves in order of projected distance.  Of their vectors it
+verifies by the true measure those that a chi-square test leaves: a vector nearer
+than the worst of its best would be as near in the projection with a probability of
+`SURE`.  It stops at the first leaf that fails the test as a whole.
 
 Queries and vectors are dealt into blocks of bounded size, and each pair of
 blocks is a task of its own; the best of all blocks are merged.
@@ -26,9 +26,9 @@ from pyspark.sql.window import Window
 from auctionlens.sources.tables import read_table
 from auctionlens.sources.workspace import materialize
 
-DIMENSIONS = 8
+DIMENSIONS = 24
 LEAF = 32
-SURE = 0.98
+SURE = 0.9
 BLOCK, QUERY_BLOCK = 16_384, 2_048
 STEP = 8
 
@@ -63,7 +63,8 @@ class ProjectionTree:
             rows = rows[np.argpartition(points[rows, axis], middle)]
             waiting += [rows[:middle], rows[middle:]]
         order = np.concatenate(leaves)
-        self.ids, self.vectors = ids[order], vectors[order]
+        self.ids, self.vectors, self.points = ids[order], vectors[order], points[order]
+        self.verified = 0
         self.ends = np.cumsum([len(rows) for rows in leaves])
         self.starts = np.concatenate([[0], self.ends[:-1]])
         self.low = np.minimum.reduceat(points[order], self.starts)
@@ -78,10 +79,13 @@ class ProjectionTree:
         enough, base = chi_square_quantile(sure), float(query @ query) + self.longest**2
         ids, scores = np.empty(0, np.int64), np.empty(0)
         for at in range(0, len(order), STEP):
-            if len(ids) == most and bounds[order[at]] > enough * (base - 2 * scores[-1]):
+            reach = enough * (base - 2 * scores[-1]) if len(ids) == most else np.inf
+            if bounds[order[at]] > reach:
                 break
             rows = np.concatenate([np.arange(self.starts[leaf], self.ends[leaf]) for leaf in order[at : at + STEP]])
+            rows = rows[((self.points[rows] - point) ** 2).sum(axis=1) <= reach]
             rows = rows[self.ids[rows] != query_id]
+            self.verified += len(rows)
             ids = np.concatenate([ids, self.ids[rows]])
             scores = np.concatenate([scores, (self.vectors[rows] * query).sum(axis=1)])
             best = np.lexsort((ids, -scores))[:most]
