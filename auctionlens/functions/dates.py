@@ -55,11 +55,12 @@ def in_range(y: Column, lo: int, hi: int) -> Column:
 def first_match_year(text, pattern: str, lo: int, hi: int, group: int = 1) -> Column:
     """Year from the first match of `pattern`, kept only if within [lo, hi].
 
-    Only the first match is judged: a later match is never tried.
+    Only the first match is judged: a later match is never tried.  The year is
+    looked up among the allowed ones, so that the generated code has the pattern
+    once; extraction has many of them and there is a limit to a method's size.
     """
-    raw = F.regexp_extract(col_of(text), pattern, group)
-    y = F.when(raw != "", raw.try_cast("int"))
-    return in_range(y, lo, hi)
+    year = F.regexp_extract(col_of(text), pattern, group).try_cast("int")
+    return F.get(F.sequence(F.lit(lo), F.lit(hi)), year - lo)
 
 
 def year_from_patterns(text, patterns, lo: int, hi: int) -> Column:

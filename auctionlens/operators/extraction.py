@@ -197,9 +197,8 @@ def make_after_first_word(text: Column) -> Column:
 
 
 def _count_in(text: Column, noun: str) -> Column:
-    """'N noun(s)' in text with commas dropped; null if absent or empty."""
-    raw = F.regexp_extract(text, rf"(?i)([\d,]+)\s*{noun}s?", 1)
-    return _blank_null(F.replace(raw, F.lit(","), F.lit("")))
+    """'N noun(s)' in text with commas dropped; null if absent."""
+    return F.replace(F.regexp_substr(text, F.lit(rf"(?i),*\d[\d,]*(?=\s*{noun})")), F.lit(","), F.lit(""))
 
 
 # Markup fallbacks for the older layout's view count, tried in order.

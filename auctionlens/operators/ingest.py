@@ -74,12 +74,18 @@ def ingest_bat(history: DataFrame, index_pages: DataFrame, pages: DataFrame) ->
     return new_rows, merge(history, new_rows, "last")
 
 
+def _extracted(records: DataFrame) -> DataFrame:
+    """The same rows, below which no filter is pushed: there it would repeat
+    the extraction of all fields that it tests."""
+    return records.select(F.inline(F.array(F.struct(*records.columns))))
+
+
 def legacy_accepted(records: DataFrame) -> DataFrame:
-    return records.filter(sufficient(F.col("model"), F.col("views"), F.col("bids")))
+    return _extracted(records).filter(sufficient(F.col("model"), F.col("views"), F.col("bids")))
 
 
 def cnb_accepted(records: DataFrame) -> DataFrame:
-    return records.filter(
+    return _extracted(records).filter(
         completed(F.col("sale_date")) & sufficient(F.col("model"), F.col("views"), F.col("bids"))
     )
 
