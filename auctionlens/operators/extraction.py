@@ -207,8 +207,8 @@ LEGACY_VIEW_MARKUP = [
     r'(?i)data-views="([\d,]+)"',
     r"(?i)>([\d,]+)\s*views?",
 ]
-# The same for its bid count.
-LEGACY_BID_MARKUP = [r'(?i)class="bid-count"[^>]*>([\d,]+)', r'(?i)data-bids="([\d,]+)"']
+# The same for its bid count, in one pass over the page.
+LEGACY_BID_MARKUP = [r'(?i)(?:class="bid-count"[^>]*>|data-bids=")([\d,]+)']
 LEGACY_LOCATION_MARKUP = [r'(?i)class="location"[^>]*>([^<]+)']
 # Seller markers in raw markup, tried in order; the first that matches decides.
 LEGACY_SELLER_MARKUP = [r"(?i)seller[^>]*dealer", r"(?i)seller[^>]*private", r'(?i)class="seller-type"[^>]*>([^<]+)']

@@ -109,9 +109,14 @@ def score_and_publish_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_history_version_job(spark: SparkSession, base: str) -> DataFrame:
-    """Write site B's history as a new version and read the current one back."""
-    table = VersionedTable(spark, fresh_folder(spark, "history_cnb"))
-    table.write(Tables(spark, base).cnb_listings, stamp_of(AS_OF))
+    """Write site B's history as a new version and read the current one back.
+
+    The table starts with a version of a day before, the history without its
+    repeated rows; that one stays as the backup.
+    """
+    table, stored = VersionedTable(spark, fresh_folder(spark, "history_cnb")), Tables(spark, base).cnb_listings
+    table.write(history.keep_first(stored), stamp_of(AS_OF - dt.timedelta(days=1)))
+    table.write(stored, stamp_of(AS_OF))
     return table.read().select("seq", "auction_url", "model")
 
 

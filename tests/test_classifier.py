@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from auctionlens.operators import classifier
 from auctionlens.plans import modeling
 
 
@@ -21,3 +22,15 @@ def test_held_out_predictions(spark, data_root):
     # At least as good as always guessing the majority outcome, within noise.
     assert stats["accuracy"] >= base - 0.05
     pred.unpersist()
+
+
+def test_model_learns_from_bids(spark):
+    """Listings made up so that those with many bids sell."""
+    rows = [(f"u{i}", str(i % 30), "100", "5", "10", "1990", "Opel", "sold" if i % 30 > 12 else "high bid") for i in range(600)]
+    listings = spark.createDataFrame(rows, "auction_url string, bids string, views string, comments string, watchers string, year string, make string, sale_type string")
+    labelled = classifier.features(listings)
+    train, test = (labelled.where(f"substring(auction_url, 2) % 4 {op} 0") for op in ("<>", "="))
+    scored = classifier.score(classifier.train(train), test)
+    chance = {r.bids_n: r.probability_sold for r in scored.collect()}
+    assert chance[28.0] > 0.75 > 0.25 > chance[0.0]
+    assert scored.where("prediction = label").count() > 0.85 * scored.count()

@@ -5,12 +5,15 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from compare import duck, rows_of_duck, rows_of_spark, same_rows
+
 from auctionlens.operators import ingest
 from auctionlens.operators.cleaning import clean_listings, union_sources
 from auctionlens.operators.history import keep_first, keep_last
 from auctionlens.operators.scoring import market_index, rescore, scored_panel
 from auctionlens.plans.ingest import collect_and_score
 from auctionlens.plans.scoring import AS_OF
+from auctionlens.plans.scoring_sql import MARKET_INDEX_SQL
 from auctionlens.sources.store import VersionedTable
 from auctionlens.sources.tables import Tables
 
@@ -82,6 +85,14 @@ def test_full_run_collects_scores_and_repeats_without_change(spark, small):
     assert first.count() == full.count() and first.select(*columns).exceptAll(full.select(*columns)).count() == 0
     assert bat.read().count() > t.bat_listings.count() and cnb.read().count() > t.cnb_listings.count()
     assert first.where("index_change is null").count() > 0
+    # The new histories hold the years of collected rows, and the same index comes from them by SQL.
+    years = bat.read().where("error is null and sale_type in ('sold', 'high bid')").join(t.bat_listings.select("auction_url"), "auction_url", "left_anti")
+    assert years.where("year is not null").count() == years.where(r"auction_url rlike '/listing/(19|20)[0-9]{2}-' or title rlike '\\b(19|20)[0-9]{2}\\b'").count() > 0
+    con = duck(small)
+    for name, table in (("bat_listings", bat), ("cnb_listings", cnb)):
+        con.execute(f"create or replace view {name} as select * from read_parquet('{table.version_path(table.current())}/*.parquet')")
+    compared = ["model", "quarter", "total_auctions", "MII_Score", "MII_Index", "Quarter_Rank", "MII_Momentum"]
+    assert same_rows(rows_of_spark(first, compared), rows_of_duck(con, MARKET_INDEX_SQL, compared)) is None
     second = collect_and_score(spark, t, root, AS_OF + dt.timedelta(days=1))
     assert len(bat.versions()) == len(cnb.versions()) == 1
     assert second.where("index_change is null or abs(index_change) > 1e-9").count() == 0
