@@ -30,7 +30,9 @@ DIMENSIONS = 24
 LEAF = 32
 SURE = 0.9
 BLOCK, QUERY_BLOCK = 16_384, 2_048
+#: Leaves that a query takes first; each time it takes twice as many.
 STEP = 8
+SLACK = 1e-12
 
 
 def chi_square_quantile(sure: float, dimensions: int = DIMENSIONS) -> float:
@@ -64,6 +66,7 @@ class ProjectionTree:
             waiting += [rows[:middle], rows[middle:]]
         order = np.concatenate(leaves)
         self.ids, self.vectors, self.points = ids[order], vectors[order], points[order]
+        self.squares = (self.points**2).sum(axis=1)
         self.verified = 0
         self.ends = np.cumsum([len(rows) for rows in leaves])
         self.starts = np.concatenate([[0], self.ends[:-1]])
@@ -78,18 +81,25 @@ class ProjectionTree:
         order = np.argsort(bounds, kind="stable")
         enough, base = chi_square_quantile(sure), float(query @ query) + self.longest**2
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        for at in range(0, len(order), STEP):
+        away = self.squares - 2 * (self.points @ point) + point @ point
+        at, step = 0, STEP
+        while at < len(order):
             reach = enough * (base - 2 * scores[-1]) if len(ids) == most else np.inf
             if bounds[order[at]] > reach:
                 break
-            rows = np.concatenate([np.arange(self.starts[leaf], self.ends[leaf]) for leaf in order[at : at + STEP]])
-            rows = rows[((self.points[rows] - point) ** 2).sum(axis=1) <= reach]
+            rows = np.concatenate([np.arange(self.starts[leaf], self.ends[leaf]) for leaf in order[at : at + step]])
+            rows = rows[away[rows] <= reach]
             rows = rows[self.ids[rows] != query_id]
             self.verified += len(rows)
+            if len(ids) == most:
+                # A matrix product is fast but rounds by place; what it leaves is scored alike everywhere.
+                rows = rows[self.vectors[rows] @ query >= scores[-1] - SLACK * base]
             ids = np.concatenate([ids, self.ids[rows]])
             scores = np.concatenate([scores, (self.vectors[rows] * query).sum(axis=1)])
             best = np.lexsort((ids, -scores))[:most]
             ids, scores = ids[best], scores[best]
+            # The further away, the less each leaf adds.
+            at, step = at + step, 2 * step
         return ids, scores
 
 
