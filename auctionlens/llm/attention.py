@@ -2,9 +2,10 @@
 
 Each position attends to those before it in its window, by content and by
 distance; the result and the position's own subword give a hidden layer, which
-predicts the next subword.  The softmax has the most frequent subwords and one
-class for all the rest, divided by smoothed frequency, so every sequence of
-subwords has a probability.
+predicts the next subword in two steps: its group, then its place in the group.
+Groups hold subwords of like frequency.  The last place of the last group stands
+for all rarer ones, divided by smoothed frequency, so every sequence of subwords
+has a probability.  Two short softmaxes cost a fraction of one over all classes.
 
 Texts can be spread over many tasks: training goes in rounds.  In each, every
 task improves the same weights on its own windows, and the results' average
@@ -21,14 +22,15 @@ import numpy as np
 #: A window scores its last half; the first half is context that the window before has scored.
 WINDOW = 32
 STRIDE = WINDOW // 2
-CLASSES = 255
+GROUPS, MEMBERS = 32, 32
+CLASSES = GROUPS * MEMBERS - 1
 INPUTS = 2047
 WIDTH, HEAD, HIDDEN = 32, 16, 32
 BATCH = 128
 ROUNDS = 12
 #: Windows that a model is trained on at least; those of a small corpus come up several times.
 LEAST_WINDOWS = 1_200 * BATCH
-RATE = 0.01
+RATE = 0.015
 HIGHEST = np.float32(80)
 
 
@@ -55,55 +57,119 @@ def _distance_bias(distances: np.ndarray, queries: int) -> np.ndarray:
     return np.where(behind >= 0, distances[np.maximum(behind, 0)], np.float32(-1e9)).astype(np.float32)
 
 
+def _keep_freed_memory() -> None:
+    """Let the C library reuse what a batch frees; it does so once a large block was freed.
+
+    Otherwise memory goes back to the system after each batch, and getting it again takes a third of the time.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, kept as an axis of length 1; a product with ones is faster than adding up short rows."""
+    return x @ np.ones((x.shape[-1], 1), np.float32)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    np.minimum(x, HIGHEST, out=x)
+    """Softmax over the last axis, in place."""
+    if x.size and x.max() > HIGHEST:
+        np.minimum(x, HIGHEST, out=x)
     np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    x /= _sums(x)
     return x
 
 
+def _group_bounds(groups: np.ndarray) -> list[tuple[int, int, int]]:
+    """(group, first row, row after the last) of all groups that occur in a sorted array."""
+    bounds = np.searchsorted(groups, np.arange(GROUPS + 1)).tolist()
+    return [(group, a, b) for group, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+
+
+def _with_bias(out: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    return np.concatenate([out, bias[..., None, :]], axis=-2).astype(np.float32)
+
+
 def _initial(random: np.random.Generator, class_counts: np.ndarray) -> dict[str, np.ndarray]:
     def normal(*shape: int) -> np.ndarray:
-        return (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
+        return (random.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
 
+    counts = class_counts.reshape(GROUPS, MEMBERS) + 0.5
+    group, member = normal(HIDDEN, GROUPS) * np.float32(0.3), normal(GROUPS, HIDDEN, MEMBERS) * np.float32(0.3)
     return {
         "embed": random.standard_normal((INPUTS + 1, WIDTH)).astype(np.float32) * np.float32(0.3),
-        "query": normal(WIDTH, HEAD), "key": normal(WIDTH, HEAD), "value": normal(WIDTH, HEAD),
+        # What a subword gives by itself: query, key, value and its part of the hidden layer.
+        "own": normal(WIDTH, 3 * HEAD + HIDDEN), "own_bias": np.zeros(3 * HEAD + HIDDEN, np.float32),
         "distance": np.linspace(0, -2, WINDOW).astype(np.float32),
-        "own": normal(WIDTH, HIDDEN), "context": normal(HEAD, HIDDEN), "hidden_bias": np.zeros(HIDDEN, np.float32),
-        "out": normal(HIDDEN, CLASSES + 1) * np.float32(0.3),
-        "out_bias": np.log((class_counts + 0.5) / (class_counts + 0.5).sum()).astype(np.float32),
+        "context": normal(HEAD, HIDDEN),
+        # The last row of either is the bias.
+        "group": _with_bias(group, np.log(counts.sum(axis=1) / counts.sum())),
+        "member": _with_bias(member, np.log(counts / counts.sum(axis=1, keepdims=True))),
     }
 
 
 def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean loss over a batch of whole windows."""
+    """Gradients of the summed loss over a batch of whole windows."""
     rows, scale = inputs.size, np.float32(1 / np.sqrt(HEAD))
-    x = w["embed"][inputs]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    look = _softmax(q @ k.transpose(0, 2, 1) * scale + _distance_bias(w["distance"], WINDOW))
-    seen = look @ v
-    hidden = np.tanh(x @ w["own"] + seen @ w["context"] + w["hidden_bias"])
-    error = _softmax((hidden @ w["out"] + w["out_bias"]).reshape(rows, -1))
-    error[np.arange(rows), classes.ravel()] -= 1
-    error /= rows
-    flat = hidden.reshape(rows, -1)
-    to_hidden = (error @ w["out"].T) * (1 - flat * flat)
-    to_seen = (to_hidden @ w["context"].T).reshape(seen.shape)
+    # What a subword gives by itself is worked out once for all its places.
+    order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
+    sorted_inputs = inputs.ravel()[order]
+    first = np.flatnonzero(np.diff(sorted_inputs, prepend=-1))
+    used = sorted_inputs[first]
+    number = np.empty(rows, np.int64)
+    number[order] = np.repeat(np.arange(len(used)), np.diff(first, append=rows))
+    x = w["embed"][used]
+    own = (x @ w["own"] + w["own_bias"]).take(number, axis=0)
+    windows = own.reshape(*inputs.shape, -1)
+    q, k, v = (windows[..., i * HEAD : (i + 1) * HEAD] for i in range(3))
+    look = q @ k.transpose(0, 2, 1)
+    look *= scale
+    look += _distance_bias(w["distance"], WINDOW)
+    look = _softmax(look)
+    seen = (look @ v).reshape(rows, -1)
+    hidden = seen @ w["context"]
+    hidden += own[:, 3 * HEAD :]
+    np.tanh(hidden, out=hidden)
+
+    # The output layer goes through its rows by group.
+    by_group = np.argsort(classes.ravel().astype(np.int16), kind="stable")
+    groups, members = np.divmod(classes.ravel()[by_group], MEMBERS)
+    row = np.arange(rows)
+    flat = np.ones((rows, HIDDEN + 1), np.float32)
+    flat[:, :HIDDEN] = hidden.take(by_group, axis=0)
+    group_error = _softmax(flat @ w["group"])
+    group_error[row, groups] -= 1
+    member_error = np.empty((rows, MEMBERS), np.float32)
+    parts = _group_bounds(groups)
+    for group, a, b in parts:
+        np.matmul(flat[a:b], w["member"][group], out=member_error[a:b])
+    member_error = _softmax(member_error)
+    member_error[row, members] -= 1
+    out = {"group": flat.T @ group_error, "member": np.zeros_like(w["member"])}
+    to_flat = group_error @ w["group"][:HIDDEN].T
+    for group, a, b in parts:
+        np.matmul(flat[a:b].T, member_error[a:b], out=out["member"][group])
+        to_flat[a:b] += member_error[a:b] @ w["member"][group, :HIDDEN].T
+    to_own = np.empty_like(own)
+    to_hidden = np.empty_like(hidden)
+    to_hidden[by_group] = to_flat
+    hidden *= hidden
+    to_hidden *= np.subtract(1, hidden, out=hidden)
+    to_own[:, 3 * HEAD :] = to_hidden
+
+    to_seen = (to_hidden @ w["context"].T).reshape(*inputs.shape, -1)
     to_look = to_seen @ v.transpose(0, 2, 1)
-    to_look = look * (to_look - (to_look * look).sum(axis=-1, keepdims=True))
-    to_q, to_k, to_v = to_look @ k * scale, to_look.transpose(0, 2, 1) @ q * scale, look.transpose(0, 2, 1) @ to_seen
-    flat_x = x.reshape(rows, -1)
-    to = {"query": to_q.reshape(rows, -1), "key": to_k.reshape(rows, -1), "value": to_v.reshape(rows, -1), "own": to_hidden}
-    out = {name: flat_x.T @ grad for name, grad in to.items()}
-    to_x = sum(grad @ w[name].T for name, grad in to.items())
-    order = np.argsort(inputs, axis=None, kind="stable")
-    used, first = np.unique(inputs.ravel()[order], return_index=True)
+    to_look -= _sums(to_look * look)
+    to_look *= look
+    to_windows = to_own.reshape(windows.shape)
+    to_windows[..., :HEAD] = to_look @ k * scale
+    to_windows[..., HEAD : 2 * HEAD] = to_look.transpose(0, 2, 1) @ q * scale
+    to_windows[..., 2 * HEAD : 3 * HEAD] = look.transpose(0, 2, 1) @ to_seen
+    to_used = np.add.reduceat(to_own.take(order, axis=0), first)
     out["embed"] = np.zeros_like(w["embed"])
-    out["embed"][used] = np.add.reduceat(to_x[order], first)
+    out["embed"][used] = to_used @ w["own"].T
     behind = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :]
     out["distance"] = np.bincount(behind[behind >= 0], weights=to_look.sum(axis=0)[behind >= 0], minlength=WINDOW).astype(np.float32)
-    return out | {"context": seen.reshape(rows, -1).T @ to_hidden, "hidden_bias": to_hidden.sum(axis=0), "out": flat.T @ error, "out_bias": error.sum(axis=0)}
+    return out | {"own": x.T @ to_used, "own_bias": to_used.sum(axis=0), "context": seen.T @ to_hidden}
 
 
 class Progress(NamedTuple):
@@ -124,7 +190,9 @@ def untrained(counts: np.ndarray, seed: int = 7) -> AttentionModel:
     smooth = counts + 0.5
     shares = np.bincount(class_of, weights=smooth, minlength=CLASSES + 1)
     weights = _initial(np.random.default_rng(seed), class_counts)
-    weights["out_bias"][shares == 0] = -1e4
+    none = (shares == 0).reshape(GROUPS, MEMBERS)
+    weights["member"][:, -1][none] = -1e4
+    weights["group"][-1, none.all(axis=1)] = -1e4
     return AttentionModel(weights, input_of, class_of, np.log(smooth / shares[class_of]))
 
 
@@ -155,6 +223,7 @@ def improve(progress: Progress, model: AttentionModel, texts: Iterable[np.ndarra
     weights = {name: x.copy() for name, x in progress.weights.items()}
     first, second = ({name: np.zeros_like(x) for name, x in weights.items()} for _ in range(2))
     steps, done = 0, 0
+    _keep_freed_memory()
     for ids in texts:
         count = -(-len(ids) // WINDOW)
         start, end = (int(count * passes * x / ROUNDS) for x in (number, number + 1))
@@ -170,9 +239,17 @@ def improve(progress: Progress, model: AttentionModel, texts: Iterable[np.ndarra
             steps += 1
             now = RATE * (1 - (number + i / len(batches)) / ROUNDS) * min(1, (progress.steps + steps) / 100)
             for name, grad in _gradients(weights, model.input_of[ids[at - 1]], model.class_of[ids[at]]).items():
-                first[name] += np.float32(0.1) * (grad - first[name])
-                second[name] += np.float32(0.01) * (grad * grad - second[name])
-                weights[name] -= np.float32(now / (1 - 0.9**steps)) * first[name] / (np.sqrt(second[name] / np.float32(1 - 0.99**steps)) + np.float32(1e-8))
+                first[name] *= np.float32(0.9)
+                first[name] += np.float32(0.1) * grad
+                second[name] *= np.float32(0.99)
+                grad *= grad
+                grad *= np.float32(0.01)
+                second[name] += grad
+                size = np.sqrt(second[name], out=grad)
+                size += np.float32(1e-5)
+                change = np.divide(first[name], size, out=size)
+                change *= np.float32(now * np.sqrt(1 - 0.99**steps) / (1 - 0.9**steps))
+                weights[name] -= change
         done += len(places)
     return Progress(weights, progress.steps + steps, done)
 
@@ -199,13 +276,34 @@ class Scorer:
 
     def __init__(self, model: AttentionModel):
         self.model, w = model, model.weights
-        self.query = w["embed"] @ w["query"] * np.float32(1 / np.sqrt(HEAD))
-        self.key, self.value = w["embed"] @ w["key"], w["embed"] @ w["value"]
-        self.own = w["embed"] @ w["own"] + w["hidden_bias"]
+        own = w["embed"] @ w["own"] + w["own_bias"]
+        self.query, self.key, self.value, self.own = np.split(own, [HEAD, 2 * HEAD, 3 * HEAD], axis=1)
+        self.query = self.query * np.float32(1 / np.sqrt(HEAD))
+        self.key, self.value, self.own = map(np.ascontiguousarray, (self.key, self.value, self.own))
         longest = np.linalg.norm(self.query, axis=1).max() * np.linalg.norm(self.key, axis=1).max()
         self.bias = _distance_bias(w["distance"], STRIDE) - np.maximum(longest + w["distance"].max() - HIGHEST, 0)
-        most = (np.abs(w["out"]).sum(axis=0) + w["out_bias"]).max()
-        self.out = np.vstack([w["out"], w["out_bias"] - np.maximum(most - HIGHEST, 0)]).astype(np.float32)
+        self.group, self.member = map(self._bounded, (w["group"], w["member"]))
+        _keep_freed_memory()
+
+    @staticmethod
+    def _bounded(out: np.ndarray) -> np.ndarray:
+        weights, bias = out[..., :-1, :], out[..., -1, :]
+        most = (np.abs(weights).sum(axis=-2) + bias).max(axis=-1, keepdims=True)
+        return _with_bias(weights, bias - np.maximum(most - HIGHEST, 0))
+
+    def _class_logs(self, hidden: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Natural log of each row's class, as its group's and then its own in the group."""
+        by_group = np.argsort(classes.astype(np.int16), kind="stable")
+        groups, members = np.divmod(classes[by_group], MEMBERS)
+        flat, row = hidden.take(by_group, axis=0), np.arange(len(classes))
+        odds = np.empty((len(classes), MEMBERS), np.float32)
+        for group, a, b in _group_bounds(groups):
+            np.matmul(flat[a:b], self.member[group], out=odds[a:b])
+        group_odds = flat @ self.group
+        right = group_odds[row, groups] + odds[row, members]
+        out = np.empty(len(classes), np.float32)
+        out[by_group] = right - np.log(_sums(np.exp(group_odds, out=group_odds)))[:, 0] - np.log(_sums(np.exp(odds, out=odds)))[:, 0]
+        return out
 
     def log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log of each subword's probability given those before it in its text; no text is empty."""
@@ -229,12 +327,10 @@ class Scorer:
             look += self.bias
             look += np.where(inside, np.float32(0), np.float32(-1e9))[:, None, :]
             np.exp(look, out=look)
-            context = (look @ self.value.take(seen, axis=0)) / np.maximum(look @ np.ones((WINDOW, 1), np.float32), np.float32(1e-30))
+            context = (look @ self.value.take(seen, axis=0)) / np.maximum(_sums(look), np.float32(1e-30))
             real = inside[:, STRIDE:]
             hidden = np.ones((np.count_nonzero(real), HIDDEN + 1), np.float32)
             np.tanh(self.own.take(seen[:, STRIDE:][real], axis=0) + context[real] @ w["context"], out=hidden[:, :-1])
-            odds = hidden @ self.out
             rows = at[:, STRIDE:][real]
-            right = odds[np.arange(len(rows)), classes[rows]]
-            out[rows] += right - np.log(np.exp(odds, out=odds) @ np.ones(odds.shape[1], np.float32))
+            out[rows] += self._class_logs(hidden, classes[rows])
         return out

@@ -7,9 +7,12 @@ words with A-Z in lower case, then an end.  A word's probability is a mixture:
 most of it is what the attention model gives to the word's subwords in their
 context, the rest is the word's share of the whole corpus.
 
-So both scores need each word's count over the corpus, more than one machine can
-hold.  Each task numbers the distinct words of a slice of documents and
-writes their hashes, with counts, in ranges of hashes.  A range's counts from all
+Texts are split into subwords once.  Each task numbers the distinct words of a
+slice of documents and writes the slice in these numbers; training and scoring
+read that.
+
+Both scores need each word's count over the corpus, more than one machine can
+hold.  So a slice also has its words' hashes, with counts, in ranges of hashes.  A range's counts from all
 slices are added up together, and each slice gets the totals of its own words
 back.  So what moves is a few bytes for each slice's distinct word, however
 often documents use it, and no word's rows meet in one place.
@@ -46,8 +49,7 @@ SLICE_BYTES = 5 << 20
 #: Stands for the end of a text among words, none of which is empty.
 END = b""
 
-SUBWORDS = "ids binary, subwords array<int>, counts array<bigint>"
-SLICE = "slice bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, places binary, words binary, attention binary, ranges array<struct<range: int, hashes: binary, counts: binary>>"
+SLICE = "slice bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, places binary, words binary, subwords binary, sizes binary, learned binary, used array<int>, counts array<bigint>, ranges array<struct<range: int, hashes: binary, counts: binary>>"
 TOTALS = "slice bigint, range int, totals binary, tokens bigint, distinct bigint"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
@@ -66,42 +68,68 @@ def word_subwords(words: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndar
     return np.fromiter((x for part in parts for x in part), np.int32, int(lengths.sum())), lengths
 
 
-def _subword_slices(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """A row for each slice of documents: the subwords of its texts with their ends, and how often each occurs."""
+def split_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """A row for each slice of documents, written for several reads.
+
+    `words` are its texts as word numbers, by frequency so that they pack well;
+    `subwords` and `sizes` say what each distinct word consists of.  `learned`
+    are the subwords of the texts to learn from; `used` and `counts` say how
+    often each of them occurs.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", SLICE_BYTES):
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(slices(batches, "text", SLICE_BYTES)):
             index = index_words(utf8(part["text"]), lower=True, end=END)
-            subwords, sizes = word_subwords(index.words, shared.value)
-            ids = subwords[spread((np.cumsum(sizes) - sizes)[index.ids], sizes[index.ids])]
-            counts = np.bincount(ids)
+            common = np.argsort(-np.bincount(index.ids, minlength=len(index.words)), kind="stable")
+            by_use = np.empty(len(common), np.int32)
+            by_use[common] = np.arange(len(common))
+            words = by_use[index.ids]
+            distinct = [index.words[i] for i in common.tolist()]
+            subwords, sizes = word_subwords(distinct, shared.value)
+            learn = np.repeat(~part["held_out"].to_numpy(zero_copy_only=False).astype(bool), index.lengths)
+            learned = text_subwords(words[learn], subwords, sizes)
+            counts = np.bincount(learned)
             used = np.flatnonzero(counts)
-            columns = [pa.array([pack(ids)], pa.binary()), pa.array([used], pa.list_(pa.int32())), pa.array([counts[used]], pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["ids", "subwords", "counts"])
 
-    return docs.select("text").mapInArrow(read, SUBWORDS)
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+            order = np.argsort(hashes, kind="stable")
+            places = np.empty(len(order), np.int32)
+            places[order] = np.arange(len(order))
+            hashes, uses = hashes[order], np.bincount(words[learn], minlength=len(order))[order]
+            bounds = np.searchsorted(hashes >> np.uint64(64 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64))
+            ranges = [{"range": i, "hashes": hashes[a:b].tobytes(), "counts": pack(uses[a:b].astype(np.int64))} for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())) if b > a]
+            row = {"slice": first + number, "doc_ids": part["doc_id"].to_pylist(), "held_out": part["held_out"].to_pylist(), "lengths": index.lengths, "places": pack(places), "words": pack(words), "subwords": pack(subwords), "sizes": pack(sizes.astype(np.int32)), "learned": pack(learned), "used": used, "counts": counts[used], "ranges": ranges}
+            yield pa.RecordBatch.from_pylist([row], schema=_arrow_slice())
+
+    return materialize(docs.select("doc_id", "text", "held_out").mapInArrow(split, SLICE), "split-documents")
+
 
+def text_subwords(words: np.ndarray, subwords: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Subwords of numbered words in a row, given the subwords of all distinct words and how many each has."""
+    starts = np.cumsum(sizes) - sizes
+    return subwords[spread(starts[words], sizes[words])]
 
-def fit(docs: DataFrame, ranks: bytes) -> AttentionModel:
-    """Train on all rows of `docs`."""
-    texts = materialize(_subword_slices(docs, ranks), "subwords")
+
+def fit(parts: DataFrame, ranks: bytes) -> AttentionModel:
+    """Train on all texts to learn from in `parts`, which `split_documents` made."""
     counts = np.zeros(_subwords(ranks).n_vocab + 1, np.int64)
-    pairs = texts.select(F.explode(F.arrays_zip("subwords", "counts")).alias("pair")).groupBy("pair.subwords").agg(F.sum("pair.counts").alias("count"))
+    pairs = parts.select(F.explode(F.arrays_zip("used", "counts")).alias("pair")).groupBy("pair.used").agg(F.sum("pair.counts").alias("count"))
     for subword, count in pairs.collect():
         counts[subword] = count
     windows = max(int(counts.sum()) // WINDOW, 1)
     passes = max(1.0, LEAST_WINDOWS / windows)
     # A task needs enough windows to learn from, so a small corpus is trained on in few tasks.
-    packed = texts.select("ids")
+    packed = parts.select("learned")
     packed = packed.coalesce(max(1, min(packed.rdd.getNumPartitions(), windows // LEAST_WINDOWS)))
 
     def run_round(progress: Progress, model: AttentionModel, number: int) -> Progress | None:
-        shared = docs.sparkSession.sparkContext.broadcast((progress, model))
+        shared = parts.sparkSession.sparkContext.broadcast((progress, model))
 
         def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             progress, model = shared.value
-            ids = (unpack(x.as_py(), np.int32) for batch in batches for x in batch["ids"])
+            ids = (unpack(x.as_py(), np.int32) for batch in batches for x in batch["learned"])
             learned = improve(progress, model, ids, number, passes)
             if learned.windows:
                 yield pa.record_batch([pa.array([pickle.dumps(learned)], pa.binary())], ["learned"])
@@ -118,54 +146,10 @@ def fit(docs: DataFrame, ranks: bytes) -> AttentionModel:
     return train(counts, run_round)
 
 
-def _score_slices(docs: DataFrame, model: AttentionModel, ranks: bytes) -> DataFrame:
-    """A row for each slice of documents: its texts as word numbers, with the attention model's log probability of
-    each word, and counts of the words to learn from.
-
-    Words are numbered by frequency, so that they pack well.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((model, ranks))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, ranks = shared.value
-        scorer = Scorer(model)
-        first = TaskContext.get().partitionId() << 32
-        for number, part in enumerate(slices(batches, "text", SLICE_BYTES)):
-            index = index_words(utf8(part["text"]), lower=True, end=END)
-            subwords, sizes = word_subwords(index.words, ranks)
-            starts = np.cumsum(sizes) - sizes
-            ids = subwords[spread(starts[index.ids], sizes[index.ids])]
-            lengths = sums(sizes[index.ids], index.lengths).astype(np.int64)
-            logs = scorer.log_probabilities(ids, lengths)
-            each = sizes[index.ids]
-            attention = np.add.reduceat(logs, np.cumsum(each) - each)
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, index.words), np.uint64, len(index.words))
-            order = np.argsort(hashes, kind="stable")
-            place = np.empty(len(order), np.int32)
-            place[order] = np.arange(len(order))
-            common = np.argsort(-np.bincount(index.ids, minlength=len(order)), kind="stable")
-            by_use = np.empty(len(order), np.int32)
-            by_use[common] = np.arange(len(order))
-            held_out = part["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-            counts = np.bincount(index.ids[np.repeat(~held_out, index.lengths)], minlength=len(order))[order]
-            hashes = hashes[order]
-            bounds = np.searchsorted(hashes >> np.uint64(64 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64))
-            ranges = [{"range": i, "hashes": hashes[a:b].tobytes(), "counts": pack(counts[a:b].astype(np.int64))} for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())) if b > a]
-            row = {"slice": first + number, "doc_ids": part["doc_id"].to_pylist(), "held_out": held_out.tolist(), "lengths": index.lengths, "places": pack(place[common]), "words": pack(by_use[index.ids]), "attention": pack(_rounded(attention)), "ranges": ranges}
-            yield pa.RecordBatch.from_pylist([row], schema=_arrow_slice())
-
-    return docs.select("doc_id", "text", "held_out").mapInArrow(score, SLICE)
-
-
-def _rounded(logs: np.ndarray) -> np.ndarray:
-    """Numbers to 12 binary digits, which take half the space; sums over a text lose next to nothing."""
-    mantissa, exponent = np.frexp(logs)
-    return np.ldexp(np.round(mantissa * 4096) / 4096, exponent).astype(np.float32)
-
-
 def _arrow_slice() -> pa.Schema:
     part = pa.struct([("range", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
-    return pa.schema([("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())), ("places", pa.binary()), ("words", pa.binary()), ("attention", pa.binary()), ("ranges", pa.list_(part))])
+    packed = [(name, pa.binary()) for name in ("places", "words", "subwords", "sizes", "learned")]
+    return pa.schema([("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())), *packed, ("used", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64())), ("ranges", pa.list_(part))])
 
 
 def _add_up(part: pa.Table) -> pa.Table:
@@ -179,25 +163,30 @@ def _add_up(part: pa.Table) -> pa.Table:
     return pa.table([part["slice"], part["range"], pa.array(map(pack, each), pa.binary()), *same], ["slice", "range", "totals", "tokens", "distinct"])
 
 
-def _text_scores(rows: DataFrame, tokens: int, distinct: int) -> DataFrame:
+def _text_scores(rows: DataFrame, model: AttentionModel, tokens: int, distinct: int) -> DataFrame:
     """Documents of each slice with both scores, from the corpus totals of the slice's words."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
         for batch in batches:
             for row in batch.to_pylist():
                 parts = sorted(row["totals"], key=lambda x: x["range"])
-                words = np.concatenate([unpack(x["totals"], np.int64) for x in parts])[unpack(row["places"], np.int32)]
-                totals = words[unpack(row["words"], np.int32)]
+                words, lengths = unpack(row["words"], np.int32), np.array(row["lengths"], np.int64)
+                totals = np.concatenate([unpack(x["totals"], np.int64) for x in parts])[unpack(row["places"], np.int32)][words]
                 known_part = (1 - ATTENTION_PART if tokens else 0) * totals / max(tokens, 1)
-                logs = unpack(row["attention"], np.float32).astype(np.float64) + np.log(ATTENTION_PART if tokens else 1)
+                sizes = unpack(row["sizes"], np.int32)
+                each = sizes[words]
+                subwords = text_subwords(words, unpack(row["subwords"], np.int32), sizes)
+                attention = scorer.log_probabilities(subwords, sums(each, lengths).astype(np.int64))
+                logs = np.add.reduceat(attention, np.cumsum(each) - each).astype(np.float64) + np.log(ATTENTION_PART if tokens else 1)
                 mixed = np.logaddexp(logs, np.log(known_part, where=known_part > 0, out=np.full(len(logs), -np.inf)))
-                lengths = np.array(row["lengths"], np.int64)
                 base = sums(np.log10((totals + 0.5) / (tokens + 0.5 * (distinct + 1))), lengths)
                 known = sums(totals > 0, lengths).astype(np.int64)
                 columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(lengths), pa.array(known), pa.array([tokens] * len(lengths), pa.int64()), pa.array(base), pa.array(sums(mixed, lengths) / np.log(10))]
                 yield pa.record_batch(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return rows.select("doc_ids", "held_out", "lengths", "places", "words", "attention", "totals").mapInArrow(score, SCORES)
+    return rows.select("doc_ids", "held_out", "lengths", "places", "words", "subwords", "sizes", "totals").mapInArrow(score, SCORES)
 
 
 def score_documents(docs: DataFrame, held_out: Column, ranks: bytes) -> DataFrame:
@@ -208,13 +197,14 @@ def score_documents(docs: DataFrame, held_out: Column, ranks: bytes) -> DataFram
     those that learned-from texts hold; train_tokens is the latter's size.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = fit(rows.where("not held_out"), ranks)
-    parts = materialize(_score_slices(rows, model, ranks), "scored-slices")
+    parts = split_documents(rows, ranks)
+    model = fit(parts, ranks)
     ranges = parts.select("slice", F.explode("ranges").alias("part")).select("slice", "part.*")
     totals = materialize(ranges.groupBy("range").applyInArrow(_add_up, TOTALS), "word-totals")
     size = totals.groupBy("range").agg(F.max("tokens").alias("tokens"), F.max("distinct").alias("distinct")).agg(F.sum("tokens"), F.sum("distinct")).first()
     back = totals.groupBy("slice").agg(F.collect_list(F.struct("range", "totals")).alias("totals"))
-    return _text_scores(parts.drop("ranges").join(back, "slice"), size[0] or 0, size[1] or 0)
+    scored = _text_scores(parts.drop("learned", "used", "counts", "ranges").join(back, "slice"), model, size[0] or 0, size[1] or 0)
+    return materialize(scored, "text-scores")
 
 
 def document_scores(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

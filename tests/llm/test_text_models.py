@@ -90,6 +90,58 @@ def test_attention_model_is_a_distribution_and_learns():
     assert np.allclose(alone, together[lengths[0] : lengths[:2].sum()], atol=1e-4)
 
 
+def test_scores_equal_a_plain_loop_over_positions():
+    pick = np.random.default_rng(5)
+    ids = pick.integers(0, 3000, 70)
+    model = attention.untrained(np.bincount(ids, minlength=3001))
+    w = {name: x.astype(float) + pick.normal(0, 0.1, x.shape) for name, x in model.weights.items()}
+    model = model._replace(weights={name: x.astype(np.float32) for name, x in w.items()})
+    head, step = attention.HEAD, attention.STRIDE
+
+    def softmax(x):
+        return np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+
+    expected = []
+    for place, target in enumerate(ids):
+        first = max(place // step * step - step, 0)
+        before = [model.input_of[ids[i - 1] if i else -1] for i in range(first, place + 1)]
+        own = w["embed"][before] @ w["own"] + w["own_bias"]
+        look = softmax(own[:, head : 2 * head] @ own[-1, :head] / np.sqrt(head) + w["distance"][len(before) - 1 :: -1])
+        hidden = np.append(np.tanh(own[-1, 3 * head :] + look @ own[:, 2 * head : 3 * head] @ w["context"]), 1)
+        group, member = divmod(model.class_of[target], attention.MEMBERS)
+        chance = softmax(hidden @ w["group"])[group] * softmax(hidden @ w["member"][group])[member]
+        expected.append(math.log(chance) + model.log_share[target])
+    assert np.allclose(attention.Scorer(model).log_probabilities(ids, np.array([len(ids)])), expected, atol=1e-3)
+
+
+def test_gradients_equal_differences_of_the_loss():
+    ids = np.random.default_rng(6).integers(0, 50, attention.WINDOW + 1)
+    model = attention.untrained(np.bincount(ids, minlength=60))
+    inputs, classes = model.input_of[ids[None, :-1]], model.class_of[ids[None, 1:]]
+    grads = attention._gradients(model.weights, inputs, classes)
+
+    def loss(weights):
+        # A window's scores with all of it as context: each place looks back to the first.
+        chosen = []
+        for place in range(attention.WINDOW):
+            own = weights["embed"][inputs[0, : place + 1]] @ weights["own"] + weights["own_bias"]
+            q, k, v, h = np.split(own, [attention.HEAD, 2 * attention.HEAD, 3 * attention.HEAD], axis=1)
+            look = np.exp(k @ q[-1] / np.sqrt(attention.HEAD) + weights["distance"][place::-1])
+            hidden = np.append(np.tanh(h[-1] + look / look.sum() @ v @ weights["context"]), 1)
+            group, member = divmod(classes[0, place], attention.MEMBERS)
+            for odds, right in ((hidden @ weights["group"], group), (hidden @ weights["member"][group], member)):
+                chosen.append(np.log(np.exp(odds).sum()) - odds[right])
+        return sum(chosen)
+
+    exact = {name: x.astype(float) for name, x in model.weights.items()}
+    for name, grad in grads.items():
+        at = np.unravel_index(np.abs(grad).argmax(), grad.shape)
+        up, down = ({**exact, name: exact[name].copy()} for _ in range(2))
+        up[name][at] += 1e-4
+        down[name][at] -= 1e-4
+        assert math.isclose((loss(up) - loss(down)) / 2e-4, grad[at], rel_tol=0.01), name
+
+
 def test_every_window_is_trained_on_once():
     ids = np.arange(attention.WINDOW * 1000) % 7
     model = attention.untrained(np.bincount(ids, minlength=8))
@@ -100,7 +152,8 @@ def test_every_window_is_trained_on_once():
 
 def test_model_learns_from_all_documents(spark, ranks):
     docs = spark.range(4000).selectExpr("id as doc_id", "if(id = 5, 'zebra quartz', 'red green') as text")
-    model = language_model.fit(docs.repartition(3), ranks)
+    parts = language_model.split_documents(docs.withColumn("held_out", F.lit(False)).repartition(3), ranks)
+    model = language_model.fit(parts, ranks)
     ids, _ = language_model.word_subwords([b"zebra", b"quartz", b"red", b"green", b""], ranks)
     assert (model.class_of[ids] < attention.CLASSES).all()
     scorer = attention.Scorer(model)
