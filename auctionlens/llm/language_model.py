@@ -163,30 +163,29 @@ def _add_up(part: pa.Table) -> pa.Table:
     return pa.table([part["slice"], part["range"], pa.array(map(pack, each), pa.binary()), *same], ["slice", "range", "totals", "tokens", "distinct"])
 
 
-def _text_scores(rows: DataFrame, model: AttentionModel, tokens: int, distinct: int) -> DataFrame:
-    """Documents of each slice with both scores, from the corpus totals of the slice's words."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
-        for batch in batches:
-            for row in batch.to_pylist():
-                parts = sorted(row["totals"], key=lambda x: x["range"])
-                words, lengths = unpack(row["words"], np.int32), np.array(row["lengths"], np.int64)
-                totals = np.concatenate([unpack(x["totals"], np.int64) for x in parts])[unpack(row["places"], np.int32)][words]
-                known_part = (1 - ATTENTION_PART if tokens else 0) * totals / max(tokens, 1)
-                sizes = unpack(row["sizes"], np.int32)
-                each = sizes[words]
-                subwords = text_subwords(words, unpack(row["subwords"], np.int32), sizes)
-                attention = scorer.log_probabilities(subwords, sums(each, lengths).astype(np.int64))
-                logs = np.add.reduceat(attention, np.cumsum(each) - each).astype(np.float64) + np.log(ATTENTION_PART if tokens else 1)
-                mixed = np.logaddexp(logs, np.log(known_part, where=known_part > 0, out=np.full(len(logs), -np.inf)))
-                base = sums(np.log10((totals + 0.5) / (tokens + 0.5 * (distinct + 1))), lengths)
-                known = sums(totals > 0, lengths).astype(np.int64)
-                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(lengths), pa.array(known), pa.array([tokens] * len(lengths), pa.int64()), pa.array(base), pa.array(sums(mixed, lengths) / np.log(10))]
-                yield pa.record_batch(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return rows.select("doc_ids", "held_out", "lengths", "places", "words", "subwords", "sizes", "totals").mapInArrow(score, SCORES)
+def _text_scores(parts: DataFrame, totals: DataFrame, model: AttentionModel, tokens: int, distinct: int) -> DataFrame:
+    """Documents of each slice with both scores, from the corpus totals of the slice's words.  A task holds one slice at a time."""
+    shared = parts.sparkSession.sparkContext.broadcast(model)
+
+    def score(part: pa.Table, found: pa.Table) -> pa.Table:
+        row = part.to_pylist()[0]
+        words, lengths = unpack(row["words"], np.int32), np.array(row["lengths"], np.int64)
+        by_hash = np.concatenate([unpack(x, np.int64) for x in found.sort_by("range")["totals"].to_pylist()])
+        totals = by_hash[unpack(row["places"], np.int32)][words]
+        known_part = (1 - ATTENTION_PART if tokens else 0) * totals / max(tokens, 1)
+        sizes = unpack(row["sizes"], np.int32)
+        each = sizes[words]
+        subwords = text_subwords(words, unpack(row["subwords"], np.int32), sizes)
+        attention = Scorer(shared.value).log_probabilities(subwords, sums(each, lengths).astype(np.int64))
+        logs = np.add.reduceat(attention, np.cumsum(each) - each).astype(np.float64) + np.log(ATTENTION_PART if tokens else 1)
+        mixed = np.logaddexp(logs, np.log(known_part, where=known_part > 0, out=np.full(len(logs), -np.inf)))
+        base = sums(np.log10((totals + 0.5) / (tokens + 0.5 * (distinct + 1))), lengths)
+        known = sums(totals > 0, lengths).astype(np.int64)
+        columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(lengths), pa.array(known), pa.array([tokens] * len(lengths), pa.int64()), pa.array(base), pa.array(sums(mixed, lengths) / np.log(10))]
+        return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    rows = parts.select("slice", "doc_ids", "held_out", "lengths", "places", "words", "subwords", "sizes")
+    return rows.groupBy("slice").cogroup(totals.select("slice", "range", "totals").groupBy("slice")).applyInArrow(score, SCORES)
 
 
 def score_documents(docs: DataFrame, held_out: Column, ranks: bytes) -> DataFrame:
@@ -202,9 +201,7 @@ def score_documents(docs: DataFrame, held_out: Column, ranks: bytes) -> DataFram
     ranges = parts.select("slice", F.explode("ranges").alias("part")).select("slice", "part.*")
     totals = materialize(ranges.groupBy("range").applyInArrow(_add_up, TOTALS), "word-totals")
     size = totals.groupBy("range").agg(F.max("tokens").alias("tokens"), F.max("distinct").alias("distinct")).agg(F.sum("tokens"), F.sum("distinct")).first()
-    back = totals.groupBy("slice").agg(F.collect_list(F.struct("range", "totals")).alias("totals"))
-    scored = _text_scores(parts.drop("learned", "used", "counts", "ranges").join(back, "slice"), model, size[0] or 0, size[1] or 0)
-    return materialize(scored, "text-scores")
+    return materialize(_text_scores(parts, totals, model, size[0] or 0, size[1] or 0), "text-scores")
 
 
 def document_scores(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
