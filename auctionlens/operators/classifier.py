@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auctionlens.functions.text import count_or_zero, nullify, number_truncated, utrim
+from auctionlens.sources.workspace import saved_model
 
 COUNTERS = ["bids", "views", "comments", "watchers"]
 
@@ -56,7 +57,7 @@ def train(labelled: DataFrame) -> PipelineModel:
     (recomputed from their lineage if an executor is lost)."""
     rows = labelled.filter(F.col("label").isNotNull()).persist()
     try:
-        return pipeline().fit(rows)
+        return saved_model(rows.sparkSession, pipeline().fit(rows))
     finally:
         rows.unpersist()
 

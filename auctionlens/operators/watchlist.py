@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auctionlens.functions.text import utrim
-from auctionlens.sources.workspace import materialize
+from auctionlens.sources.workspace import materialize, saved_model
 
 COUNTERS = ["bids", "views", "comments", "watchers"]
 #: Sales' worth of weight that the typical price of all sales has in a car's price.
@@ -58,7 +58,7 @@ def with_sell_chance(running: DataFrame, ended: DataFrame) -> DataFrame:
         return running.withColumn("sell_chance", share)
     inputs = [f"{c}_{part}" for c in COUNTERS for part in ("log", "missing")]
     steps = [VectorAssembler(inputCols=inputs, outputCol="features"), LogisticRegression(labelCol="sold", maxIter=50, regParam=0.001)]
-    scored = Pipeline(stages=steps).fit(ended).transform(running)
+    scored = saved_model(ended.sparkSession, Pipeline(stages=steps).fit(ended)).transform(running)
     return scored.withColumn("sell_chance", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 

@@ -1,5 +1,6 @@
 """The sale-outcome model on held-out listings."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from auctionlens.operators import classifier
@@ -25,7 +26,8 @@ def test_held_out_predictions(spark, data_root):
 
 
 def test_model_learns_from_bids(spark):
-    """Listings made up so that those with many bids sell."""
+    """Listings made up so that those with many bids sell, in a session that has observed a query."""
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("rows")).collect()
     rows = [(f"u{i}", str(i % 30), "100", "5", "10", "1990", "Opel", "sold" if i % 30 > 12 else "high bid") for i in range(600)]
     listings = spark.createDataFrame(rows, "auction_url string, bids string, views string, comments string, watchers string, year string, make string, sale_type string")
     labelled = classifier.features(listings)

@@ -3,12 +3,25 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from auctionlens.operators.watchlist import watchlist
 
 READINGS = "seq long, source string, auction_url string, title string, ends_at timestamp, read_at timestamp, bids long, views long, comments long, watchers long"
 SITE = "https://a.example/listing"
 
 
+def test_a_session_with_observed_queries_still_finds_chances(spark):
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("rows")).collect()
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, "bat", f"{SITE}/1990-opel-manta-{i}", None, start, start, i % 2 * 9, 10, None, None) for i in range(40)]
+    stored = [(row[2], "sold" if row[6] else "high bid", 9_000.0) for row in rows[:30]]
+    listings = spark.createDataFrame(stored, "auction_url string, sale_type string, price double")
+    found = watchlist(spark.createDataFrame(rows, READINGS), listings).collect()
+    assert len(found) == 10 and all((r.sell_chance > 0.5) == (int(r.auction_url.rsplit("-", 1)[1]) % 2 == 1) for r in found)
+
+
 def test_chances_and_prices_are_learned(spark):
     pick, start = random.Random(7), dt.datetime(2024, 1, 1)
     readings, stored, sold = [], [], {}
