@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auctionlens.operators.market import quarter_cars, shared_cars_by_span
 from auctionlens.operators.naming import linked_names
 from auctionlens.operators.scoring import BASE_MENTIONS, ranked_within, social_estimates
-from auctionlens.streaming.monitor import collection_runs
+from auctionlens.streaming.monitor import collection_runs, fetch_spans, joined_runs
 
 
 def test_slips_and_reordered_names_share_a_group(spark):
@@ -39,6 +39,17 @@ def test_runs_end_after_more_than_an_hour(spark):
     ]
 
 
+def test_fetches_of_an_hour_are_counted_together(spark):
+    pick = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    times = sorted(start + dt.timedelta(seconds=pick.choice([0, 40_000]) + pick.randrange(9_000)) for _ in range(2000))
+    spans = fetch_spans(spark.createDataFrame([("a", t, None) for t in times], "source string, fetched_at timestamp, error string"))
+    assert spans.count() <= 7
+    later = next(i for i in range(1, 2000) if times[i] - times[i - 1] > dt.timedelta(hours=1))
+    expected = [(times[0], times[later - 1], later), (times[later], times[-1], 2000 - later)]
+    assert sorted((r.started, r.ended, r.pages) for r in joined_runs(spans).collect()) == expected
+
+
 def test_rules_match_as_by_trying_each(spark):
     pick = random.Random(2)
     rules = [(pick.choice(["keyword", "floor"]), i, "".join(pick.choices("abé ", k=pick.randint(0, 3))), pick.randrange(90_000)) for i in range(60)]
