@@ -54,8 +54,8 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 def with_sell_chance(running: DataFrame, ended: DataFrame) -> DataFrame:
     """`running` with sell_chance, learned from `ended` (the same columns, and `sold`, 0 or 1)."""
     if ended.select("sold").distinct().count() < 2:
-        share = ended.select(F.coalesce(F.avg("sold"), F.lit(EVEN_CHANCE))).scalar()
-        return running.withColumn("sell_chance", share)
+        share = ended.select(F.coalesce(F.avg("sold"), F.lit(EVEN_CHANCE))).first()[0]
+        return running.withColumn("sell_chance", F.lit(share))
     inputs = [f"{c}_{part}" for c in COUNTERS for part in ("log", "missing")]
     steps = [VectorAssembler(inputCols=inputs, outputCol="features"), LogisticRegression(labelCol="sold", maxIter=50, regParam=0.001)]
     scored = saved_model(ended.sparkSession, Pipeline(stages=steps).fit(ended)).transform(running)
@@ -65,11 +65,12 @@ def with_sell_chance(running: DataFrame, ended: DataFrame) -> DataFrame:
 def with_expected_price(running: DataFrame, sales: DataFrame) -> DataFrame:
     """`running` with expected_price, from `sales` (car, price); a car that never sold is priced like all."""
     logs = sales.where("price > 0").select("car", F.ln("price").alias("log_price"))
-    usual = logs.select(F.coalesce(F.median("log_price"), F.ln(F.lit(ANY_PRICE)))).scalar()
+    # A plain number, as tasks would get a subquery with its whole plan, which can't always be sent.
+    usual = logs.select(F.coalesce(F.median("log_price"), F.ln(F.lit(ANY_PRICE)))).first()[0]
     cars = logs.groupBy("car").agg(F.count(F.lit(1)).alias("_sales"), F.median("log_price").alias("_log"))
     number = F.coalesce("_sales", F.lit(0))
     blended = (number * F.coalesce("_log", F.lit(0.0)) + WIDER_SALES * F.col("_usual")) / (number + WIDER_SALES)
-    return running.withColumn("_usual", usual).join(cars, "car", "left").withColumn("expected_price", F.exp(blended)).drop("_sales", "_log", "_usual")
+    return running.withColumn("_usual", F.lit(usual)).join(cars, "car", "left").withColumn("expected_price", F.exp(blended)).drop("_sales", "_log", "_usual")
 
 
 def watchlist(readings: DataFrame, listings: DataFrame) -> DataFrame:

@@ -22,6 +22,15 @@ def test_a_session_with_observed_queries_still_finds_chances(spark):
     assert len(found) == 10 and all((r.sell_chance > 0.5) == (int(r.auction_url.rsplit("-", 1)[1]) % 2 == 1) for r in found)
 
 
+def test_tasks_get_numbers_instead_of_subqueries(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, "bat", f"{SITE}/1990-opel-manta-{i}", None, start, start, i % 2 * 9, 10, None, None) for i in range(40)]
+    for sold_until in (15, 30):
+        stored = [(row[2], "sold" if row[0] < sold_until else "high bid", 9_000.0) for row in rows[:30]]
+        found = watchlist(spark.createDataFrame(rows, READINGS), spark.createDataFrame(stored, "auction_url string, sale_type string, price double"))
+        assert "subquery" not in found._jdf.queryExecution().toString().lower()
+
+
 def test_chances_and_prices_are_learned(spark):
     pick, start = random.Random(7), dt.datetime(2024, 1, 1)
     readings, stored, sold = [], [], {}
