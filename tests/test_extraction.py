@@ -73,6 +73,13 @@ def test_site_a_labels_pivot(spark):
     assert got == {"model": "Tesla  S", "color": "Red"}
 
 
+@pytest.mark.parametrize("entries, mark", [(extraction.site_a_label_entries, "group-title-label"), (extraction.site_b_fact_entries, "<dl")])
+def test_labels_and_facts_are_searched_once(spark, entries, mark):
+    pages = spark.createDataFrame([("",)], "doc string")
+    plan = pages.select(entries(pages["doc"]).alias("found"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(mark) == 1
+
+
 def test_site_b_round_trip(spark):
     html = (
         '<html><body><h1>1974 BMW 2002 tii <button>Save</button></h1>'
