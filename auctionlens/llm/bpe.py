@@ -20,6 +20,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import count
 
 import duckdb
 import numpy as np
@@ -174,8 +175,7 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each whole text; strings of special tokens are ordinary text."""
-        seen: defaultdict[str, int] = defaultdict()
-        seen.default_factory = seen.__len__
+        seen: defaultdict[str, int] = defaultdict(count().__next__)
         parts = []
         for text in texts:
             pieces = _splitter().findall(text)

@@ -28,6 +28,8 @@ MAX_SAMPLE = 4_000
 #: The bucket of repeated words, and how many n-grams' weight one repeat has.
 REPEAT, REPEAT_WEIGHT = 1 << BUCKET_BITS, 8
 GOOD_FROM = 0.7
+#: Text scored at a time; the n-grams of its words take tens of times as much memory.
+SLICE_BYTES = 2 << 20
 
 
 class QualityModel(NamedTuple):
@@ -122,7 +124,7 @@ def quality_score(text: Column, spark: SparkSession, model: QualityModel) -> Col
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         batch = pa.record_batch([column], ["text"])
-        parts = [score_texts(utf8(part["text"]), shared.value) for part in slices([batch], "text")]
+        parts = [score_texts(utf8(part["text"]), shared.value) for part in slices([batch], "text", SLICE_BYTES)]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
     return score(text)

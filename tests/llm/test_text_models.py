@@ -1,5 +1,6 @@
 """Quality, language and language models on small texts made up for the tests."""
 
+import gc
 import math
 import os
 import random
@@ -33,6 +34,16 @@ def test_words_sums_and_packing():
     assert unpack(pack(values), np.int64).tolist() == values.tolist()
 
 
+def test_numbered_words_do_not_stay_in_memory():
+    gc.collect()
+    gc.disable()
+    try:
+        index_words([b"a b a", b"c"])
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
 def test_quality_separates_held_out_texts():
     good, bad = made_up(COLORS, 150, 1), made_up(JUNK, 50, 2)
     model = quality.train([x.encode() for x in good[:100] + bad[:30]], [1] * 100 + [0] * 30)
