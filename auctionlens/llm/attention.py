@@ -67,16 +67,19 @@ def _keep_freed_memory() -> None:
 
 def _sums(x: np.ndarray) -> np.ndarray:
     """Sums over the last axis, kept as an axis of length 1; a product with ones is faster than adding up short rows."""
-    return x @ np.ones((x.shape[-1], 1), np.float32)
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], 1), np.float32)).reshape(*x.shape[:-1], 1)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    """Softmax over the last axis, in place."""
+def _exp(x: np.ndarray) -> np.ndarray:
+    """Exponentials in place, of at most `HIGHEST`."""
     if x.size and x.max() > HIGHEST:
         np.minimum(x, HIGHEST, out=x)
-    np.exp(x, out=x)
-    x /= _sums(x)
-    return x
+    return np.exp(x, out=x)
+
+
+def _sums_by_run(x: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of consecutive rows; a sum starts at each of `first`.  Two columns are added as one complex number, which takes half as many steps."""
+    return np.add.reduceat(x.view(np.complex64), first).view(np.float32)
 
 
 def _group_bounds(groups: np.ndarray) -> list[tuple[int, int, int]]:
@@ -118,58 +121,71 @@ def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray
     number = np.empty(rows, np.int64)
     number[order] = np.repeat(np.arange(len(used)), np.diff(first, append=rows))
     x = w["embed"][used]
-    own = (x @ w["own"] + w["own_bias"]).take(number, axis=0)
-    windows = own.reshape(*inputs.shape, -1)
+    by_itself = x @ w["own"] + w["own_bias"]
+    by_itself[:, :HEAD] *= scale
+    windows = by_itself[:, : 3 * HEAD].take(number, axis=0).reshape(*inputs.shape, -1)
     q, k, v = (windows[..., i * HEAD : (i + 1) * HEAD] for i in range(3))
-    look = q @ k.transpose(0, 2, 1)
-    look *= scale
+    # Keys, values and a row of ones with places along the last axis, as products with them are faster so.
+    across = np.ones((len(inputs), 2 * HEAD + 1, WINDOW), np.float32)
+    across[:, :-1] = windows[..., HEAD:].transpose(0, 2, 1)
+    look = q @ across[:, :HEAD]
     look += _distance_bias(w["distance"], WINDOW)
-    look = _softmax(look)
-    seen = (look @ v).reshape(rows, -1)
+    look = _exp(look)
+    # Attention stays undivided by its sum; what goes in or out of it is divided instead, which is shorter.
+    share = 1 / _sums(look).reshape(rows, 1)
+    seen = (look @ v).reshape(rows, HEAD)
+    seen *= share
     hidden = seen @ w["context"]
-    hidden += own[:, 3 * HEAD :]
+    hidden += by_itself[:, 3 * HEAD :].take(number, axis=0)
     np.tanh(hidden, out=hidden)
 
-    # The output layer goes through its rows by group.
+    # The output layer goes through its rows by group; a row has its odds of groups, then of the group's members.
     by_group = np.argsort(classes.ravel().astype(np.int16), kind="stable")
     groups, members = np.divmod(classes.ravel()[by_group], MEMBERS)
-    row = np.arange(rows)
     flat = np.ones((rows, HIDDEN + 1), np.float32)
     flat[:, :HIDDEN] = hidden.take(by_group, axis=0)
-    group_error = _softmax(flat @ w["group"])
-    group_error[row, groups] -= 1
-    member_error = np.empty((rows, MEMBERS), np.float32)
+    layers = np.concatenate([np.broadcast_to(w["group"], (GROUPS, HIDDEN + 1, GROUPS)), w["member"]], axis=2)
+    error = np.empty((rows, GROUPS + MEMBERS), np.float32)
     parts = _group_bounds(groups)
     for group, a, b in parts:
-        np.matmul(flat[a:b], w["member"][group], out=member_error[a:b])
-    member_error = _softmax(member_error)
-    member_error[row, members] -= 1
-    out = {"group": flat.T @ group_error, "member": np.zeros_like(w["member"])}
-    to_flat = group_error @ w["group"][:HIDDEN].T
+        np.matmul(flat[a:b], layers[group], out=error[a:b])
+    odds = _exp(error).reshape(2 * rows, MEMBERS)
+    odds *= 1 / _sums(odds)
+    odds.ravel()[np.arange(0, odds.size, MEMBERS) + np.column_stack([groups, members]).ravel()] -= 1
+    to_layers, to_flat = np.zeros_like(layers), np.empty((rows, HIDDEN), np.float32)
     for group, a, b in parts:
-        np.matmul(flat[a:b].T, member_error[a:b], out=out["member"][group])
-        to_flat[a:b] += member_error[a:b] @ w["member"][group, :HIDDEN].T
-    to_own = np.empty_like(own)
-    to_hidden = np.empty_like(hidden)
-    to_hidden[by_group] = to_flat
+        np.matmul(flat[a:b].T, error[a:b], out=to_layers[group])
+        np.matmul(error[a:b], layers[group, :HIDDEN].T, out=to_flat[a:b])
+    place = np.empty(rows, np.int64)
+    place[by_group] = np.arange(rows)
     hidden *= hidden
-    to_hidden *= np.subtract(1, hidden, out=hidden)
-    to_own[:, 3 * HEAD :] = to_hidden
-
-    to_seen = (to_hidden @ w["context"].T).reshape(*inputs.shape, -1)
-    to_look = to_seen @ v.transpose(0, 2, 1)
-    to_look -= _sums(to_look * look)
+    to_hidden = np.subtract(1, hidden, out=hidden)
+    to_hidden *= to_flat.take(place, axis=0)
+
+    to_seen = np.empty((rows, HEAD + 1), np.float32)
+    np.multiply(to_hidden @ w["context"].T, share, out=to_seen[:, :HEAD])
+    to_seen[:, HEAD:] = -_sums(to_seen[:, :HEAD] * seen)
+    to_seen = to_seen.reshape(*inputs.shape, -1)
+    to_look = to_seen @ across[:, HEAD:]
     to_look *= look
-    to_windows = to_own.reshape(windows.shape)
-    to_windows[..., :HEAD] = to_look @ k * scale
-    to_windows[..., HEAD : 2 * HEAD] = to_look.transpose(0, 2, 1) @ q * scale
-    to_windows[..., 2 * HEAD : 3 * HEAD] = look.transpose(0, 2, 1) @ to_seen
-    to_used = np.add.reduceat(to_own.take(order, axis=0), first)
-    out["embed"] = np.zeros_like(w["embed"])
-    out["embed"][used] = to_used @ w["own"].T
-    behind = np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :]
-    out["distance"] = np.bincount(behind[behind >= 0], weights=to_look.sum(axis=0)[behind >= 0], minlength=WINDOW).astype(np.float32)
-    return out | {"own": x.T @ to_used, "own_bias": to_used.sum(axis=0), "context": seen.T @ to_hidden}
+    to_own = np.empty((rows, 3 * HEAD + HIDDEN), np.float32)
+    to_own[:, 3 * HEAD :] = to_hidden
+    to_windows = to_own.reshape(*inputs.shape, -1)
+    np.matmul(to_look, k, out=to_windows[..., :HEAD])
+    np.matmul(to_look.transpose(0, 2, 1), q, out=to_windows[..., HEAD : 2 * HEAD])
+    np.matmul(look.transpose(0, 2, 1), to_seen[..., :HEAD], out=to_windows[..., 2 * HEAD : 3 * HEAD])
+    to_used = _sums_by_run(to_own.take(order, axis=0), first)
+    to_used[:, :HEAD] *= scale
+    to_embed = np.zeros_like(w["embed"])
+    to_embed[used] = to_used @ w["own"].T
+    by_distance = np.ones(len(inputs), np.float32) @ to_look.reshape(len(inputs), -1)
+    behind = (np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :]).ravel()
+    return {
+        "embed": to_embed, "own": x.T @ to_used, "own_bias": to_used.sum(axis=0),
+        "distance": np.bincount(behind[behind >= 0], weights=by_distance[behind >= 0], minlength=WINDOW).astype(np.float32),
+        "context": seen.T @ to_hidden,
+        "group": to_layers[..., :GROUPS].sum(axis=0), "member": to_layers[..., GROUPS:],
+    }
 
 
 class Progress(NamedTuple):
@@ -220,8 +236,11 @@ def improve(progress: Progress, model: AttentionModel, texts: Iterable[np.ndarra
     Each of `texts` holds the subwords of one or more whole texts in a row.
     After all rounds every window has come up `passes` times.
     """
-    weights = {name: x.copy() for name, x in progress.weights.items()}
-    first, second = ({name: np.zeros_like(x) for name, x in weights.items()} for _ in range(2))
+    # All weights stand in one array, so that a step is a few operations; `weights` are views of its parts.
+    every = np.concatenate([x.ravel() for x in progress.weights.values()])
+    ends = np.cumsum([x.size for x in progress.weights.values()])
+    weights = {name: part.reshape(x.shape) for (name, x), part in zip(progress.weights.items(), np.split(every, ends[:-1]))}
+    first, second = np.zeros_like(every), np.zeros_like(every)
     steps, done = 0, 0
     _keep_freed_memory()
     for ids in texts:
@@ -238,18 +257,19 @@ def improve(progress: Progress, model: AttentionModel, texts: Iterable[np.ndarra
             at = (some[:, None] + np.arange(WINDOW)) % len(ids)
             steps += 1
             now = RATE * (1 - (number + i / len(batches)) / ROUNDS) * min(1, (progress.steps + steps) / 100)
-            for name, grad in _gradients(weights, model.input_of[ids[at - 1]], model.class_of[ids[at]]).items():
-                first[name] *= np.float32(0.9)
-                first[name] += np.float32(0.1) * grad
-                second[name] *= np.float32(0.99)
-                grad *= grad
-                grad *= np.float32(0.01)
-                second[name] += grad
-                size = np.sqrt(second[name], out=grad)
-                size += np.float32(1e-5)
-                change = np.divide(first[name], size, out=size)
-                change *= np.float32(now * np.sqrt(1 - 0.99**steps) / (1 - 0.9**steps))
-                weights[name] -= change
+            grads = _gradients(weights, model.input_of[ids[at - 1]], model.class_of[ids[at]])
+            grad = np.concatenate([grads[name].ravel() for name in weights])
+            # The running means are 10 and 100 times as large as Adam's, which saves scaling each gradient.
+            first *= np.float32(0.9)
+            first += grad
+            grad *= grad
+            second *= np.float32(0.99)
+            second += grad
+            size = np.sqrt(second, out=grad)
+            size += np.float32(1e-4)
+            change = np.divide(first, size, out=size)
+            change *= np.float32(now * np.sqrt(1 - 0.99**steps) / (1 - 0.9**steps))
+            every -= change
         done += len(places)
     return Progress(weights, progress.steps + steps, done)
 

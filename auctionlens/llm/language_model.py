@@ -60,12 +60,36 @@ def _subwords(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=numbers, special_tokens={})
 
 
+def _id_type(ranks: bytes) -> np.dtype:
+    """The smallest type that holds all subword ids: every round of training unpacks the texts."""
+    return np.min_scalar_type(_subwords(ranks).n_vocab)
+
+
+@lru_cache(1)
+def _subword_bytes(ranks: bytes) -> np.ndarray:
+    """How many bytes each subword stands for."""
+    encoding = _subwords(ranks)
+    return np.fromiter(map(len, map(encoding.decode_single_token_bytes, range(encoding.n_vocab))), np.int64, encoding.n_vocab)
+
+
 def word_subwords(words: list[bytes], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of all words in a row, each as after a space, and how many each has; the end has an id of its own."""
     encoding = _subwords(ranks)
-    parts = [encoding.encode_ordinary(" " + word.decode("utf-8", "replace")) if word else [encoding.n_vocab] for word in words]
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    return np.fromiter((x for part in parts for x in part), np.int32, int(lengths.sum())), lengths
+    texts = [" " + word.decode("utf-8", "replace") if word else "" for word in words]
+    # Words are encoded in one text, where each begins a new piece.  Only those with other white space around them could join their neighbours.
+    joined = np.fromiter((len(text.strip()) == len(text) - 1 for text in texts), bool, len(texts))
+    together = [text for text, some in zip(texts, joined.tolist()) if some]
+    found = encoding.encode_to_numpy("".join(together), disallowed_special=())
+    ends = np.cumsum(np.fromiter((len(text.encode()) for text in together), np.int64, len(together)))
+    alone = [encoding.encode_ordinary(text) if text else [encoding.n_vocab] for text, some in zip(texts, joined.tolist()) if not some]
+    lengths = np.empty(len(texts), np.int64)
+    lengths[joined] = np.diff(np.searchsorted(np.cumsum(_subword_bytes(ranks)[found]), ends, side="right"), prepend=0)
+    lengths[~joined] = list(map(len, alone))
+    of_joined = np.repeat(joined, lengths)
+    ids = np.empty(len(of_joined), np.int32)
+    ids[of_joined] = found
+    ids[~of_joined] = [x for part in alone for x in part]
+    return ids, lengths
 
 
 def split_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -100,7 +124,7 @@ def split_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
             hashes, uses = hashes[order], np.bincount(words[learn], minlength=len(order))[order]
             bounds = np.searchsorted(hashes >> np.uint64(64 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64))
             ranges = [{"range": i, "hashes": hashes[a:b].tobytes(), "counts": pack(uses[a:b].astype(np.int64))} for i, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())) if b > a]
-            row = {"slice": first + number, "doc_ids": part["doc_id"].to_pylist(), "held_out": part["held_out"].to_pylist(), "lengths": index.lengths, "places": pack(places), "words": pack(words), "subwords": pack(subwords), "sizes": pack(sizes.astype(np.int32)), "learned": pack(learned), "used": used, "counts": counts[used], "ranges": ranges}
+            row = {"slice": first + number, "doc_ids": part["doc_id"].to_pylist(), "held_out": part["held_out"].to_pylist(), "lengths": index.lengths, "places": pack(places), "words": pack(words), "subwords": pack(subwords), "sizes": pack(sizes.astype(np.int32)), "learned": pack(learned.astype(_id_type(shared.value))), "used": used, "counts": counts[used], "ranges": ranges}
             yield pa.RecordBatch.from_pylist([row], schema=_arrow_slice())
 
     return materialize(docs.select("doc_id", "text", "held_out").mapInArrow(split, SLICE), "split-documents")
@@ -121,7 +145,7 @@ def fit(parts: DataFrame, ranks: bytes) -> AttentionModel:
     windows = max(int(counts.sum()) // WINDOW, 1)
     passes = max(1.0, LEAST_WINDOWS / windows)
     # A task needs enough windows to learn from, so a small corpus is trained on in few tasks.
-    packed = parts.select("learned")
+    packed, id_type = parts.select("learned"), _id_type(ranks)
     packed = packed.coalesce(max(1, min(packed.rdd.getNumPartitions(), windows // LEAST_WINDOWS)))
 
     def run_round(progress: Progress, model: AttentionModel, number: int) -> Progress | None:
@@ -129,7 +153,7 @@ def fit(parts: DataFrame, ranks: bytes) -> AttentionModel:
 
         def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             progress, model = shared.value
-            ids = (unpack(x.as_py(), np.int32) for batch in batches for x in batch["learned"])
+            ids = (unpack(x.as_py(), id_type) for batch in batches for x in batch["learned"])
             learned = improve(progress, model, ids, number, passes)
             if learned.windows:
                 yield pa.record_batch([pa.array([pickle.dumps(learned)], pa.binary())], ["learned"])

@@ -44,6 +44,40 @@ def test_numbered_words_do_not_stay_in_memory():
         gc.enable()
 
 
+def test_words_are_numbered_as_they_come_up():
+    # Texts made up for the test, one of them not UTF-8.
+    texts = [b"", b" \t", b"b A\x0bb\x0c", "\u00c4 a\u00a0b \u00a0".encode(), b"\xff\xfe A", b"x\x1cy\r\nB"]
+    for lower in (False, True):
+        for some in (texts, texts[2:], []):
+            expected = [[*(text.lower() if lower else text).split(), b""] for text in some]
+            index = index_words(some, lower=lower, end=b"")
+            assert index.words == list(dict.fromkeys(word for words in expected for word in words))
+            assert [index.words[i] for i in index.ids] == [word for words in expected for word in words]
+            assert index.lengths.tolist() == list(map(len, expected))
+            plain = index_words(iter(some), lower=lower)
+            assert [plain.words[i] for i in plain.ids] == [word for words in expected for word in words if word]
+
+
+def test_words_are_encoded_together_as_each_would_be_alone(ranks, monkeypatch):
+    encoding, calls = language_model._subwords(ranks), []
+
+    class Counted:
+        def __getattr__(self, name):
+            if name.startswith("encode"):
+                calls.append(name)
+            return getattr(encoding, name)
+
+    # Words made up for the test: white space other than ASCII's, marks, digits, an end and bytes that are not UTF-8.
+    odd = ["\u00a0", "a\u00a0", "\u00a0b", "\u3000\u3000", "\x1c", "\x85x", "'s", "it's", "12ab", "<|endoftext|>", "\u4e2d\u6587", "e\u0301", "--"]
+    words = [*(word.encode() for word in [*odd, *reversed(odd)]), b"", b"\xff\xfe", b"a\xc3", *(f"w{i}".encode() for i in range(500))]
+    expected = [encoding.encode_ordinary(" " + word.decode("utf-8", "replace")) if word else [encoding.n_vocab] for word in words]
+    monkeypatch.setattr(language_model, "_subwords", lambda _: Counted())
+    ids, lengths = language_model.word_subwords(words, ranks)
+    assert lengths.tolist() == list(map(len, expected)) and ids.tolist() == [x for part in expected for x in part]
+    assert len(calls) < 20
+    assert [len(x) for x in language_model.word_subwords([], ranks)] == [0, 0]
+
+
 def test_quality_separates_held_out_texts():
     good, bad = made_up(COLORS, 150, 1), made_up(JUNK, 50, 2)
     model = quality.train([x.encode() for x in good[:100] + bad[:30]], [1] * 100 + [0] * 30)
